@@ -24,8 +24,16 @@ def utf8_text(col: str | Column) -> Column:
 
 
 def parse_object(text: Column) -> Column:
-    """A VARIANT holding a JSON object, or null for anything else."""
-    v = F.try_parse_json(text)
+    """A VARIANT holding a JSON object, or null for anything else.
+
+    Parses twice when inlined; jobs that reuse the result select
+    ``F.try_parse_json`` into a column first and apply :func:`keep_object`.
+    """
+    return keep_object(F.try_parse_json(text))
+
+
+def keep_object(v: Column) -> Column:
+    """The variant when it holds a JSON object, else null."""
     return F.when(F.schema_of_variant(v).startswith("OBJECT<"), v)
 
 
@@ -34,30 +42,35 @@ def field(v: Column, name: str) -> Column:
     return F.variant_get(v, f"$.{name}", "variant")
 
 
-def json_type(v: Column, name: str) -> Column:
-    """JSON type name of a field (STRING, BIGINT, DOUBLE, VOID, ...), null if absent."""
-    return F.schema_of_variant(field(v, name))
+def string_value(fv: Column) -> Column:
+    """A field variant's text when it is a JSON string, else null."""
+    return F.when(F.schema_of_variant(fv) == F.lit("STRING"), F.variant_get(fv, "$", "string"))
 
 
 def string_field(v: Column, name: str) -> Column:
     """A field's text when it is a JSON string, else null."""
-    return F.when(json_type(v, name) == F.lit("STRING"), F.variant_get(v, f"$.{name}", "string"))
+    return string_value(field(v, name))
 
 
-def sequence_number(v: Column, name: str = "order") -> Column:
-    """A non-negative integer sequence number, or null when invalid.
+def sequence_value(fv: Column) -> Column:
+    """A non-negative integer sequence number from a field variant, or null when invalid.
 
     Accepts a JSON integer (no fraction, no exponent) >= 0, or a string of
     digits without a leading zero, so ``"3"`` equals ``3``.
     """
-    t = json_type(v, name)
-    as_int = F.when(t.isin(INTEGER_TYPES), F.variant_get(v, f"$.{name}", "bigint"))
-    text = F.variant_get(v, f"$.{name}", "string")
+    t = F.schema_of_variant(fv)
+    as_int = F.when(t.isin(INTEGER_TYPES), F.variant_get(fv, "$", "bigint"))
+    text = F.variant_get(fv, "$", "string")
     as_text = F.when((t == F.lit("STRING")) & text.rlike(CANONICAL_DIGITS), text.try_cast("bigint"))
     n = F.coalesce(as_int, as_text)
     return F.when(n >= 0, n)
 
 
+def sequence_number(v: Column, name: str = "order") -> Column:
+    """A valid sequence number read from field ``name`` of an object variant."""
+    return sequence_value(field(v, name))
+
+
 def decode_base64_text(col: str | Column) -> Column:
     """Standard base64 to UTF-8 text; null for bad base64 or bad UTF-8."""
     c = F.col(col) if isinstance(col, str) else col

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.messages import (parse_object, sequence_number, string_field,
+from kestrel.functions.messages import (field, keep_object, sequence_value, string_value,
                                         to_message, utf8_text)
 from kestrel.operators.sequences import bucketed_rank, first_missing, latest_by, ordered_concat
 from kestrel.session import fresh_path
@@ -36,26 +36,34 @@ def route_messages(log: DataFrame) -> DataFrame:
     audioChunk or endOfStream ('ignored'/'other_type'), then for chunks a
     valid order ('bad_order') and a string data field ('no_data').
     """
-    v = parse_object(utf8_text("data"))
-    user = string_field(v, "userId")
-    mtype = string_field(v, "type")
-    seq = sequence_number(v, "order")
-    payload = string_field(v, "data")
+    parsed = (log.select("msg_offset", "message_id", F.try_parse_json(utf8_text("data")).alias("_p"))
+                 .select("msg_offset", "message_id", keep_object(F.col("_p")).alias("_v")))
+    v = F.col("_v")
+    raw = parsed.select("msg_offset", "message_id", v.isNull().alias("_bad"),
+                        field(v, "userId").alias("_fu"), field(v, "type").alias("_ft"),
+                        field(v, "order").alias("_fo"), field(v, "data").alias("_fd"))
+    fields = raw.select(
+        "msg_offset", "message_id", "_bad",
+        string_value(F.col("_fu")).alias("_user"), string_value(F.col("_ft")).alias("_type"),
+        sequence_value(F.col("_fo")).alias("_seq"), string_value(F.col("_fd")).alias("_payload"))
+    user, mtype = F.col("_user"), F.col("_type")
+    seq, payload = F.col("_seq"), F.col("_payload")
     is_chunk = mtype == F.lit(CHUNK)
     is_marker = mtype == F.lit(MARKER)
+
     def kr(kind: str, reason: str | None):
         return F.struct(F.lit(kind).alias("k"), F.lit(reason).cast("string").alias("r"))
 
     kind_reason = (
-        F.when(v.isNull(), kr("rejected", "bad_json"))
+        F.when(F.col("_bad"), kr("rejected", "bad_json"))
          .when(user.isNull(), kr("rejected", "no_user"))
          .when(~F.coalesce(is_chunk | is_marker, F.lit(False)), kr("ignored", "other_type"))
          .when(is_chunk & seq.isNull(), kr("rejected", "bad_order"))
          .when(is_chunk & payload.isNull(), kr("rejected", "no_data"))
          .when(is_chunk, kr("chunk", None))
          .otherwise(kr("marker", None)))
-    parsed = log.select("msg_offset", "message_id", v.alias("_v"), user.alias("user_id"),
-                        kind_reason.alias("_kr"), seq.alias("_seq"), payload.alias("_payload"))
+    parsed = fields.select("msg_offset", "message_id", user.alias("user_id"),
+                           kind_reason.alias("_kr"), "_seq", "_payload")
     chunk_row = F.col("_kr.k") == F.lit("chunk")
     return parsed.select(
         "msg_offset", "message_id", "user_id", F.col("_kr.k").alias("kind"),

@@ -123,3 +123,20 @@ def word_counts(texts) -> Counter:
         if t is not None:
             c.update(words(t))
     return c
+
+
+_BREAK = re.compile(r"(?<=[.!?])(?=\s|$)|\r\n|\r|\n")
+
+
+def summary(body: str, top: int = 3):
+    """(sentence count, summary) by the document's own word frequencies."""
+    sents = [p.strip() for p in _BREAK.split(body)]
+    sents = [p for p in sents if p]
+    freq = Counter(words(body))
+    scored = []
+    for i, s in enumerate(sents):
+        ws = words(s)
+        scored.append(((sum(freq[w] for w in ws) / len(ws)) if ws else 0.0, i))
+    best = sorted(scored, key=lambda t: (-t[0], t[1]))[:top]
+    keep = sorted(i for _s, i in best)
+    return len(sents), " ".join(sents[i] for i in keep)
