@@ -52,9 +52,12 @@ def to_flag(col: str | Column) -> Column:
     return c.eqNullSafe(F.lit(FLAG_TRUE))
 
 
-def standardize_flights(raw: DataFrame) -> DataFrame:
-    """Project raw flight records to the 19 renamed, typed view columns."""
-    exprs = []
+def standardize_flights(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Project raw flight records to the 19 renamed, typed view columns.
+
+    ``keep`` names further raw columns to pass through unchanged.
+    """
+    exprs = [F.col(c) for c in (keep or [])]
     for view_col, raw_col, kind in STANDARD_COLUMNS:
         if kind == "number":
             exprs.append(to_number(raw_col).alias(view_col))

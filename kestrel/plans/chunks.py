@@ -14,13 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.messages import (field, keep_object, sequence_value, string_value,
-                                        to_message, utf8_text)
+from kestrel.functions.messages import CANONICAL_DIGITS, field, to_message, utf8_text
 from kestrel.operators.sequences import bucketed_rank, first_missing, latest_by, ordered_concat
 from kestrel.session import fresh_path
 from kestrel.sources.tables import read_table
 
 CHUNK, MARKER = "audioChunk", "endOfStream"
+MESSAGE_FIELDS = "userId string, type string, data string, order string"
 ROUTED_COLUMNS = ["msg_offset", "message_id", "user_id", "kind", "reason", "seq", "payload"]
 
 
@@ -36,16 +36,24 @@ def route_messages(log: DataFrame) -> DataFrame:
     audioChunk or endOfStream ('ignored'/'other_type'), then for chunks a
     valid order ('bad_order') and a string data field ('no_data').
     """
-    parsed = (log.select("msg_offset", "message_id", F.try_parse_json(utf8_text("data")).alias("_p"))
-                 .select("msg_offset", "message_id", keep_object(F.col("_p")).alias("_v")))
-    v = F.col("_v")
-    raw = parsed.select("msg_offset", "message_id", v.isNull().alias("_bad"),
-                        field(v, "userId").alias("_fu"), field(v, "type").alias("_ft"),
-                        field(v, "order").alias("_fo"), field(v, "data").alias("_fd"))
-    fields = raw.select(
+    text = log.select("msg_offset", "message_id", utf8_text("data").alias("_text"))
+    parsed = text.select("msg_offset", "message_id", "_text",
+                         F.try_parse_json("_text").alias("_p"))
+    # Validity and JSON types come from the variant; values from one from_json
+    # pass with every field read as text (numbers keep their literal text).
+    typed = parsed.select(
+        "msg_offset", "message_id",
+        (~F.coalesce(F.schema_of_variant("_p").startswith("OBJECT<"), F.lit(False))).alias("_bad"),
+        F.schema_of_variant(field(F.col("_p"), "userId")).alias("_tu"),
+        F.schema_of_variant(field(F.col("_p"), "data")).alias("_td"),
+        F.from_json("_text", MESSAGE_FIELDS).alias("_m"))
+    order = F.col("_m.order")
+    fields = typed.select(
         "msg_offset", "message_id", "_bad",
-        string_value(F.col("_fu")).alias("_user"), string_value(F.col("_ft")).alias("_type"),
-        sequence_value(F.col("_fo")).alias("_seq"), string_value(F.col("_fd")).alias("_payload"))
+        F.when(F.col("_tu") == "STRING", F.col("_m.userId")).alias("_user"),
+        F.col("_m.type").alias("_type"),
+        F.when(order.rlike(CANONICAL_DIGITS), order.try_cast("bigint")).alias("_seq"),
+        F.when(F.col("_td") == "STRING", F.col("_m.data")).alias("_payload"))
     user, mtype = F.col("_user"), F.col("_type")
     seq, payload = F.col("_seq"), F.col("_payload")
     is_chunk = mtype == F.lit(CHUNK)
