@@ -371,6 +371,17 @@ def dep_delay_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return out.select("p", F.col("DEP_DELAY").alias("dep_delay"))
 
 
+def trial_load(spark: SparkSession, csv_path: str, table_path: str) -> DataFrame:
+    """Load one monthly CSV with detected column types into a scratch table.
+
+    Type detection reads the file twice (once to infer); it is meant for a
+    trial before the full load, which uses the explicit raw schema.
+    """
+    df = spark.read.option("header", True).option("inferSchema", True).csv(csv_path)
+    df.write.mode("overwrite").parquet(table_path)
+    return spark.read.parquet(table_path)
+
+
 # Reference SQL (DuckDB, tables registered as views under their names),
 # stating what each job returns.
 

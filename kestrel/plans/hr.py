@@ -9,13 +9,17 @@ dimension; Spark broadcasts it by its measured size rather than by a hint.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kestrel.operators.aggregates import (count_by, describe, exact_mean_rounded, histogram,
                                           share_by, spread_stats, transpose_one_row)
+from kestrel.session import fresh_path
+from kestrel.sources.constrained import append_checked, create_table
 from kestrel.sources.tables import read_table
 
 CURRENT = date(9999, 1, 1)
@@ -184,6 +188,23 @@ def salary_history_anomalies(spark: SparkSession, root: str) -> DataFrame:
              .where(F.col("issue").isNotNull()))
 
 
+SALARY_TABLE_SCHEMA = T.StructType([
+    T.StructField("emp_no", T.LongType(), False), T.StructField("salary", T.IntegerType(), False),
+    T.StructField("from_date", T.DateType(), False), T.StructField("to_date", T.DateType(), False),
+])
+SALARY_KEY = ["emp_no", "from_date"]
+
+
+def salaries_append_checked(spark: SparkSession, root: str) -> DataFrame:
+    """Append salary history into a new typed table keyed on (emp_no, from_date)."""
+    name = "salaries_checked_" + uuid.uuid4().hex[:10]
+    create_table(spark, name, SALARY_TABLE_SCHEMA, fresh_path(spark, name))
+    append_checked(spark, name, read_table(spark, root, "salaries"), SALARY_KEY,
+                   [f.name for f in SALARY_TABLE_SCHEMA.fields],
+                   fresh_path(spark, "salaries_quarantine"))
+    return spark.table(name)
+
+
 # Reference SQL (DuckDB, tables registered as views under their names),
 # stating what each job returns.
 
@@ -302,3 +323,5 @@ SELECT emp_no,
        n AS current_salary_rows
 FROM j WHERE issue IS NOT NULL
 """
+
+SALARIES_APPEND_CHECKED_SQL = "SELECT DISTINCT * FROM salaries"
