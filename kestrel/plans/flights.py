@@ -385,11 +385,15 @@ def trial_load(spark: SparkSession, csv_path: str, table_path: str) -> DataFrame
 # Reference SQL (DuckDB, tables registered as views under their names),
 # stating what each job returns.
 
-LATEST_FLIGHTS_SQL = """
+# The latest row per flight; different rows tied on load_ts are broken by the
+# remaining columns in order, greatest first (nulls lowest), as the job does.
+_TIE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in RAW_COLUMNS
+                       if c not in FLIGHT_KEY and c != "load_ts")
+LATEST_FLIGHTS_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (
     PARTITION BY FlightDate, Reporting_Airline, Flight_Number_Reporting_Airline, Origin
-    ORDER BY load_ts DESC) AS rn
+    ORDER BY load_ts DESC, {_TIE_ORDER}) AS rn
   FROM flights_raw) WHERE rn = 1
 """
 
