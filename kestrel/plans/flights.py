@@ -99,10 +99,14 @@ def latest_flights(raw: DataFrame) -> DataFrame:
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists and holds anything besides hidden entries."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    if not fs.exists(jpath):
+        return False
+    return any(not st.getPath().getName().startswith(("_", "."))
+               for st in fs.listStatus(jpath))
 
 
 def load_monthly(spark: SparkSession, raw: DataFrame, table_path: str) -> DataFrame:
