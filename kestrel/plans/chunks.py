@@ -177,6 +177,21 @@ def user_stream_health(spark: SparkSession, root: str) -> DataFrame:
     return stream_health(routed(spark, root))
 
 
+def rejection_report(routed_df: DataFrame) -> DataFrame:
+    """Per kind and reason: messages set aside, distinct users, first and last offset."""
+    out = routed_df.where(F.col("kind").isin("rejected", "ignored"))
+    return out.groupBy("kind", "reason").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct("user_id").alias("users"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"))
+
+
+def chunk_rejection_report(spark: SparkSession, root: str) -> DataFrame:
+    """What routing set aside, per kind and reason, for triaging the dead letters."""
+    return rejection_report(routed(spark, root))
+
+
 def chunk_messages_from(df: DataFrame, key: str, order_by: list[str], payload: str) -> DataFrame:
     """Numbered chunk messages plus one end marker per key, with their JSON.
 

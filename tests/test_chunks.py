@@ -153,3 +153,18 @@ def test_publish_then_route_rebuilds_texts(spark, sf001, scratch):
         want[k] = "".join(out)
     assert rebuilt == want
     assert msgs.where(F.col("type") == "endOfStream").count() == len(texts)
+
+
+def test_rejection_report_matches_brute_force(spark, root):
+    routed = brute.route_all(_raw(spark, root))
+    want = {}
+    for off, _mid, user, kind, reason, _s, _p in routed:
+        if kind in ("rejected", "ignored"):
+            n, users, lo, hi = want.get((kind, reason), (0, set(), off, off))
+            if user is not None:
+                users = users | {user}
+            want[(kind, reason)] = (n + 1, users, min(lo, off), max(hi, off))
+    want = {k: (n, len(u), lo, hi) for k, (n, u, lo, hi) in want.items()}
+    got = {(r.kind, r.reason): (r.messages, r.users, r.first_offset, r.last_offset)
+           for r in chunks.chunk_rejection_report(spark, root).collect()}
+    assert got == want
