@@ -272,11 +272,12 @@ WITH g(entity, entity_type, key, n) AS (VALUES
      ('Marrow & Finch', 'organization', 'marrow finch', 2)),
 t AS (SELECT object_id, regexp_extract_all(lower(body), '[\p{L}\p{N}_]+') AS toks
       FROM stored_docs WHERE body IS NOT NULL),
-p AS (SELECT object_id, toks, unnest(range(1, len(toks) + 1)) AS i FROM t)
-SELECT p.object_id, g.entity, g.entity_type, count(*) AS mentions
-FROM p JOIN g ON p.i + g.n - 1 <= len(p.toks)
-             AND array_to_string(p.toks[p.i:p.i + g.n - 1], ' ') = g.key
-GROUP BY p.object_id, g.entity, g.entity_type
+p AS (SELECT object_id, unnest(toks) AS w, unnest(range(1, len(toks) + 1)) AS i FROM t),
+grams AS (SELECT object_id, w AS g1,
+                 w || ' ' || lead(w) OVER (PARTITION BY object_id ORDER BY i) AS g2 FROM p)
+SELECT grams.object_id, g.entity, g.entity_type, count(*) AS mentions
+FROM grams JOIN g ON (g.n = 1 AND g.key = grams.g1) OR (g.n = 2 AND g.key = grams.g2)
+GROUP BY grams.object_id, g.entity, g.entity_type
 """
 
 
