@@ -118,7 +118,7 @@ def trips_partition_inventory(spark: SparkSession, root: str) -> DataFrame:
     return list_partitions(spark, path, MONTH_COL)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names),
+# Result SQL (DuckDB, tables registered as views under their names),
 # stating what each job returns.
 
 TRIP_MINUTES_SQL = """

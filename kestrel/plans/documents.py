@@ -197,7 +197,7 @@ def document_annotations(spark: SparkSession, root: str) -> DataFrame:
     return text_ops.annotate(docs, "object_id", "body", KeywordDetector)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names),
+# Result SQL (DuckDB, tables registered as views under their names),
 # stating what each job returns.
 
 UPLOAD_EVENT_DECODE_SQL = r"""

@@ -386,7 +386,7 @@ def trial_load(spark: SparkSession, csv_path: str, table_path: str) -> DataFrame
     return spark.read.parquet(table_path)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names),
+# Result SQL (DuckDB, tables registered as views under their names),
 # stating what each job returns.
 
 # The latest row per flight; different rows tied on load_ts are broken by the

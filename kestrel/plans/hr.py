@@ -205,7 +205,7 @@ def salaries_append_checked(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(name)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names),
+# Result SQL (DuckDB, tables registered as views under their names),
 # stating what each job returns.
 
 CURRENT_DEPT_EMP_SQL = "SELECT DISTINCT * FROM dept_emp WHERE to_date = DATE '9999-01-01'"

@@ -252,7 +252,7 @@ def text_model_selection(spark: SparkSession, root: str, budget: int = 4) -> Dat
                                        "test_f1 double")
 
 
-# Reference SQL (DuckDB, tables registered as views under their names),
+# Result SQL (DuckDB, tables registered as views under their names),
 # stating what each job returns.
 
 LABELLED_TEXT_IMPORT_SQL = """

@@ -1,4 +1,4 @@
-"""Plain-Python versions of the message and text rules, used as test oracles.
+"""Plain-Python versions of the message and text rules, used as independent checks.
 
 They follow the documented rules row by row over small collected inputs,
 independently of the Spark implementations.

@@ -1,4 +1,4 @@
-"""Comparison helpers for tests: DuckDB reference SQL versus Spark results."""
+"""Comparison helpers for tests: DuckDB result SQL versus Spark results."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what its SQL returns, on normal and odd rows."""
+"""Every job with result SQL returns exactly what its SQL returns, on normal and odd rows."""
 
 from __future__ import annotations
 
