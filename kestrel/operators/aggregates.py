@@ -9,7 +9,7 @@ row, never a window over the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -81,27 +81,72 @@ def spread_stats(df: DataFrame, col: str) -> DataFrame:
         round_half_away(F.col("mean") + F.col("sd")).alias("upper_bound"))
 
 
+def exact_quantiles(values: DataFrame, name_col: str, value_col: str,
+                    probs: list[float]) -> DataFrame:
+    """Exact quantiles per name by linear interpolation at rank p * (n - 1).
+
+    Values are first counted per (name, value), so repeats collapse before
+    any shuffle. The distinct values are range-sorted; a running count inside
+    each sorted partition plus the counts of earlier partitions (a small
+    table, one row per partition and name) gives each value's cumulative
+    rank range. The values at the two ranks around p * (n - 1) are then
+    picked out with an ordinary aggregate. No task holds more than its own
+    sorted partition, whatever the number of distinct values.
+    """
+    counts = (values.where(F.col(value_col).isNotNull())
+                    .groupBy(name_col, value_col).agg(F.count(F.lit(1)).alias("_c")))
+    ordered = (counts.orderBy(name_col, value_col)
+                     .withColumn("_pid", F.spark_partition_id()))
+    ordered = ordered.checkpoint(eager=True)
+    local = ordered.withColumn("_run", F.sum("_c").over(
+        Window.partitionBy("_pid", name_col).orderBy(value_col)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    sizes = ordered.groupBy("_pid", name_col).agg(F.sum("_c").alias("_psum"))
+    offsets = sizes.select("_pid", name_col, F.coalesce(F.sum("_psum").over(
+        Window.partitionBy(name_col).orderBy("_pid")
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    totals = sizes.groupBy(name_col).agg(F.sum("_psum").alias("_n"))
+    ranked = (local.join(F.broadcast(offsets), ["_pid", name_col])
+                   .join(F.broadcast(totals), name_col)
+                   .withColumn("_hi_rank", F.col("_off") + F.col("_run"))
+                   .withColumn("_lo_rank", F.col("_hi_rank") - F.col("_c")))
+    picks = []
+    for i, p in enumerate(probs):
+        pos = F.lit(p) * (F.col("_n") - 1)
+        for tag, r in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            hit = (F.col("_lo_rank") <= r) & (r < F.col("_hi_rank"))
+            picks.append(F.max(F.when(hit, F.col(value_col))).alias(f"_{tag}{i}"))
+    got = ranked.groupBy(name_col).agg(F.first("_n").alias("_n"), *picks)
+    outs = []
+    for i, p in enumerate(probs):
+        frac = F.lit(p) * (F.col("_n") - 1) - F.floor(F.lit(p) * (F.col("_n") - 1))
+        lo, hi = F.col(f"_lo{i}").cast("double"), F.col(f"_hi{i}").cast("double")
+        outs.append((lo + (hi - lo) * frac).alias(f"q{i}"))
+    return got.select(name_col, *outs)
+
+
 def describe(df: DataFrame, cols: list[str], name_col: str = "feature") -> DataFrame:
     """Per column: non-null count, mean, sample deviation, min, quartiles, max.
 
-    Quartiles interpolate linearly at position p * (n - 1) (``percentile``).
-    The columns are stacked into (name, value) rows first, so one aggregate
-    pass serves all of them. ``percentile`` keeps a count per distinct
-    value, so its memory grows with distinct values, not rows.
+    Quartiles interpolate linearly at position p * (n - 1) of the sorted
+    values and are exact (:func:`exact_quantiles`). The columns are stacked
+    into (name, value) rows first, so one pass serves all of them.
     """
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value"))
-        for c in cols])).alias("kv")).select("kv.name", "kv.value")
+        for c in cols])).alias("kv")).select(F.col("kv.name").alias(name_col),
+                                            F.col("kv.value").alias("value"))
     v = F.col("value")
-    q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (stacked.groupBy(F.col("name").alias(name_col))
-                   .agg(F.count(v).alias("count"), F.avg(v).alias("mean"),
-                        F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
-                        q.alias("_q"), F.max(v).alias("max"))
+    moments = (stacked.groupBy(name_col)
+                      .agg(F.count(v).alias("count"), F.avg(v).alias("mean"),
+                           F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
+                           F.max(v).alias("max")))
+    quarts = exact_quantiles(stacked, name_col, "value", [0.25, 0.5, 0.75])
+    return (moments.join(quarts, name_col, "left")
                    .select(name_col, "count", "mean",
                            F.when(F.col("count") >= 2, F.col("std")).alias("std"),
-                           "min", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
-                           F.col("_q")[2].alias("q75"), "max"))
+                           "min", F.col("q0").alias("q25"), F.col("q1").alias("q50"),
+                           F.col("q2").alias("q75"), "max"))
 
 
 def histogram(spark: SparkSession, df: DataFrame, col: str, bins: int = 50,
