@@ -3,7 +3,7 @@
 Splits hash a key column rather than draw random numbers, so a row's split
 does not depend on the data's order, partitioning or a rerun. The cut
 points are quantiles of the hash taken with a fine-grained sketch, so each
-split's size matches its fraction to within about one row per million.
+split's size matches its fraction to within about one row per hundred thousand.
 
 Metrics are plain aggregates over (label, prediction) pairs, exact at any
 size; ROC AUC uses Spark's evaluator over the positive-class probability.
@@ -28,7 +28,7 @@ def hash_split(df: DataFrame, keys: list[str], names: list[str], fractions: list
     """Assign each row one of ``names`` with the given fractions, by key hash.
 
     ``h = xxhash64(seed, keys)``; cut points are the cumulative fractions'
-    quantiles of h (a 1e-6 relative-rank sketch), joined back as one row.
+    quantiles of h (a 1e-5 relative-rank sketch), joined back as one row.
     """
     if abs(sum(fractions) - 1.0) > 1e-9:
         raise ValueError("fractions must sum to 1")
@@ -40,7 +40,7 @@ def hash_split(df: DataFrame, keys: list[str], names: list[str], fractions: list
         cum.append(acc)
     if not cum:
         return tagged.withColumn(out, F.lit(names[0])).drop("_h")
-    cuts = tagged.agg(F.percentile_approx("_h", F.array(*[F.lit(c) for c in cum]), 1000000)
+    cuts = tagged.agg(F.percentile_approx("_h", F.array(*[F.lit(c) for c in cum]), 100000)
                       .alias("_cuts"))
     split = F.lit(names[-1])
     for i in reversed(range(len(cum))):
