@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kestrel.session import work_root
+
 
 def attach_total(grouped: DataFrame, total: DataFrame) -> DataFrame:
     """Join a one-row ``total`` aggregate onto every row of ``grouped``.
@@ -97,6 +99,7 @@ def exact_quantiles(values: DataFrame, name_col: str, value_col: str,
                     .groupBy(name_col, value_col).agg(F.count(F.lit(1)).alias("_c")))
     ordered = (counts.orderBy(name_col, value_col)
                      .withColumn("_pid", F.spark_partition_id()))
+    work_root(values.sparkSession)
     ordered = ordered.checkpoint(eager=True)
     local = ordered.withColumn("_run", F.sum("_c").over(
         Window.partitionBy("_pid", name_col).orderBy(value_col)

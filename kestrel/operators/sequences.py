@@ -57,13 +57,17 @@ def latest_by(df: DataFrame, keys: list[str], order_col: str, cols: list[str]) -
               .select(*keys, *[F.col(f"_best.{c}").alias(c) for c in [order_col, *cols]]))
 
 
-def first_missing(df: DataFrame, key: str, seq: str, out: str = "first_missing") -> DataFrame:
-    """Per key: the smallest number >= 0 with no row (``seq`` distinct per key).
+def first_missing(df: DataFrame, key: str, seq: str, out: str = "first_missing",
+                  distinct: bool = False) -> DataFrame:
+    """Per key: the smallest number >= 0 with no row.
 
     A number s is a gap start when s + 1 is absent; the answer is 0 when 0
-    is absent, else the least s + 1 over gap starts.
+    is absent, else the least s + 1 over gap starts. Pass ``distinct=True``
+    when (key, seq) is already unique to skip the de-duplication shuffle.
     """
-    present = df.select(key, seq).where(F.col(seq) >= 0).distinct()
+    present = df.select(key, seq).where(F.col(seq) >= 0)
+    if not distinct:
+        present = present.distinct()
     nxt = present.select(F.col(key).alias("_k"), (F.col(seq) - 1).alias("_prev"))
     tails = (present.join(nxt, (F.col(key) == F.col("_k")) & (F.col(seq) == F.col("_prev")),
                           "left_anti")

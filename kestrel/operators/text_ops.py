@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.functions.text import sentences, tokenize
+from kestrel.session import work_root
 
 
 def word_counts(df: DataFrame, text_col: str) -> DataFrame:
@@ -31,6 +32,7 @@ def global_position(df: DataFrame, order: list, out: str = "position") -> DataFr
     numbered = (df.orderBy(*order)
                   .withColumn("_pid", F.spark_partition_id())
                   .withColumn("_mid", F.monotonically_increasing_id()))
+    work_root(df.sparkSession)
     numbered = numbered.checkpoint(eager=True)
     sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     starts = sizes.select("_pid", F.coalesce(F.sum("_n").over(

@@ -102,7 +102,7 @@ def reassemble(routed_df: DataFrame) -> DataFrame:
     latest = latest_chunks(routed_df)
     users = (routed_df.where(F.col("kind").isin("chunk", "marker"))
                       .select("user_id").distinct())
-    k = first_missing(latest, "user_id", "seq", out="chunks")
+    k = first_missing(latest, "user_id", "seq", out="chunks", distinct=True)
     users_k = users.join(k, "user_id", "left").select(
         "user_id", F.coalesce("chunks", F.lit(0).cast("bigint")).alias("chunks"))
     prefix = latest.join(users_k, "user_id").where(F.col("seq") < F.col("chunks"))
@@ -114,7 +114,7 @@ def reassemble(routed_df: DataFrame) -> DataFrame:
 def stranded(routed_df: DataFrame) -> DataFrame:
     """Latest chunks beyond their user's first gap, with that first missing number."""
     latest = latest_chunks(routed_df)
-    k = first_missing(latest, "user_id", "seq", out="first_missing")
+    k = first_missing(latest, "user_id", "seq", out="first_missing", distinct=True)
     return (latest.join(k, "user_id").where(F.col("seq") > F.col("first_missing"))
                   .select("user_id", "seq", "msg_offset", "first_missing"))
 

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.session import work_root
+
 
 def create_table(spark: SparkSession, name: str, schema: T.StructType, path: str) -> None:
     """Create an empty Parquet table at ``path`` registered as ``name``."""
@@ -54,6 +56,7 @@ def append_checked(spark: SparkSession, table: str, df: DataFrame, key: list[str
                   .unionByName(existing.select(*cols, F.lit("key_exists").alias("reason"),
                                                F.lit(1).cast("bigint").alias("rows"))))
     # Materialize the accepted rows before the insert changes what they anti-join against.
+    work_root(spark)
     fresh = fresh.checkpoint(eager=True)
     quarantine.write.mode("append").parquet(quarantine_path)
     fresh.write.insertInto(table)
