@@ -135,8 +135,8 @@ def test_long_recording_orders_numerically(spark):
     assert [(r.chunks, r.payload) for r in got] == [(15, "".join(f"{i}," for i in range(15)))]
 
 
-def test_publish_then_route_rebuilds_texts(spark, sf001, scratch):
-    conv = read_table(spark, sf001, "conversations")
+def test_publish_then_route_rebuilds_texts(spark, root, scratch):
+    conv = read_table(spark, root, "conversations")
     msgs = chunks.chunk_messages_from(conv, "conv_id", ["turn", "role", "text"], "text")
     log = chunks.append_to_log(spark, msgs, f"{scratch}/log")
     rebuilt = {r.user_id: r.payload for r in chunks.reassemble(chunks.route_messages(log)).collect()}
