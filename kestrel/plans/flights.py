@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -375,6 +375,19 @@ def dep_delay_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return out.select("p", F.col("DEP_DELAY").alias("dep_delay"))
 
 
+def route_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per route and flight month: flights, on-time rate and change from the route's previous month.
+
+    The window runs per route over its months only, so it is bounded by the
+    calendar, not by the number of flights.
+    """
+    df = current_flights(spark, root).withColumn("flight_month", month_of("FL_DATE"))
+    monthly = df.groupBy("ORIGIN", "DEST", "flight_month").agg(*rate_columns(is_on_time("ARR_DELAY")))
+    prev = F.lag("on_time_rate").over(Window.partitionBy("ORIGIN", "DEST").orderBy("flight_month"))
+    return monthly.select("ORIGIN", "DEST", "flight_month", "flights", "on_time_rate",
+                          (F.col("on_time_rate") - prev).alias("rate_change"))
+
+
 def trial_load(spark: SparkSession, csv_path: str, table_path: str) -> DataFrame:
     """Load one monthly CSV with detected column types into a scratch table.
 
@@ -539,3 +552,13 @@ SELECT point_index, gx AS x,
        sum(exp(-((gx - x) / h) * ((gx - x) / h) / 2)) / (n * h * sqrt(2 * pi())) AS density
 FROM g, v, st GROUP BY point_index, gx, n, h
 """
+
+ROUTE_MONTHLY_TREND_SQL = f"""
+WITH m AS (
+  SELECT ORIGIN, DEST, CAST(date_trunc('month', FL_DATE) AS DATE) AS flight_month,
+         count(*) AS flights, count(*) FILTER (WHERE ARR_DELAY < 15) / count(*) AS on_time_rate
+  FROM ({CURRENT_FLIGHTS_SQL}) GROUP BY ALL)
+SELECT *, on_time_rate - lag(on_time_rate) OVER (PARTITION BY ORIGIN, DEST ORDER BY flight_month)
+       AS rate_change
+FROM m
+"""

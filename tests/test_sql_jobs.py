@@ -32,6 +32,7 @@ CASES = [
     (flights.delay_heatmap, flights.DELAY_HEATMAP_SQL),
     (flights.flight_drill_down, flights.FLIGHT_DRILL_DOWN_SQL),
     (flights.filtered_carrier_rate, flights.FILTERED_CARRIER_RATE_SQL),
+    (flights.route_monthly_trend, flights.ROUTE_MONTHLY_TREND_SQL),
     (flights.flight_features_describe, flights.FLIGHT_FEATURES_DESCRIBE_SQL),
     (flights.dep_delay_density, flights.DEP_DELAY_DENSITY_SQL),
     (hr.employee_count, hr.EMPLOYEE_COUNT_SQL),
