@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from kestrel.session import fresh_path
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-BLANKS = " \t\n\x0b\f\r"  # what separates words: U+0020 and U+0009 to U+000D
-BLANK_RUN = r"[\x20\x09-\x0D]+"
+WORD = r"[^\x20\x09-\x0D]+"  # ASCII white space separates words
 
 
 def lower_ascii(text: Column) -> Column:
@@ -23,9 +22,7 @@ def lower_ascii(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The words of a text in order; an empty array for null or blank text."""
-    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(BLANKS))
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
-        F.split(trimmed, BLANK_RUN))
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
