@@ -241,16 +241,17 @@ def training_rows(docs: DataFrame, labels: DataFrame, held_out: Column, most: in
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
-def toxic_scores(docs: DataFrame, field: Field, id_col: str, text_col: str) -> DataFrame:
-    """Score and toxic spans of each whole text: (doc_id, score, predicted, spans).
+def toxic_scores(docs: DataFrame, field: Field, text_col: str) -> DataFrame:
+    """``docs`` with score, predicted and the toxic spans of each whole text.
 
     A null or empty text, and one without any evidence, has score 0 and no spans.
-    Offsets count characters. One row for each row of ``docs``.
+    Offsets count characters. Columns of these names are replaced, all others stay.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return (rows.mapInArrow(_tagger(field), f"doc_id {kind}, score double, spans array<struct<start:int,end:int>>")
-            .select("doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).cast("string").alias("text"))
+    schema = f"row {rows.schema['row'].dataType.simpleString()}, score double, spans array<struct<start:int,end:int>>"
+    return rows.mapInArrow(_tagger(field), schema).select(
+        *[F.col("row")[name].alias(name) for name in docs.columns if name not in ("score", "predicted", "spans")],
+        "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
 
 
 def id_remainder(divisor: int) -> Column:
@@ -262,5 +263,5 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     held_out = id_remainder(5) == 0
     field = fit_field(training_rows(docs, read_table(spark, folder, "labels"), held_out))
-    return toxic_scores(docs, field, "doc_id", "text").select(
+    return toxic_scores(docs.select("doc_id", "text"), field, "text").select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted", "spans")
