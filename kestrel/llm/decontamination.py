@@ -31,7 +31,7 @@ WIDTH = 5               # words in a shingle
 PERCENT = 80            # least similarity
 BITS, BLOCK = 64, 8     # of a fingerprint, and of one block
 RADIUS = 2 * (BITS // BLOCK) - 1
-MOST_BROADCAST = 2_000_000  # benchmark shingles of 20 bytes; beyond, the join is shuffled
+MOST_BROADCAST = 2_000_000  # benchmark shingles of 16 bytes; more are taken in several lots
 
 
 def _shingled(df: DataFrame) -> DataFrame:
@@ -71,6 +71,20 @@ def _blocks(prints: DataFrame, flips: list[int]) -> DataFrame:
             .withColumn("value", F.col("value").bitwiseXOR(F.col("flip"))).drop("flip"))
 
 
+def _windows(docs: DataFrame, marks: DataFrame) -> DataFrame:
+    """Windows of ``docs`` that share a shingle with an item at the same place."""
+    marks = F.broadcast(marks.select("length", "place", "shingle").distinct())
+    start = F.greatest(F.least(F.col("at") - F.col("place"), F.col("n_words") - F.col("length")), F.lit(0))
+    part = lambda column: F.slice(column, F.col("start") + 1, F.col("length") - (WIDTH - 1))
+    # the outer form: a plain explode would first filter by, and so compute twice, the whole expression
+    return (_shingled(docs.select("doc_id", "text"))
+            .select("doc_id", "n_words", "shingles", "weights", F.posexplode_outer("shingles").alias("at", "shingle"))
+            .join(marks, "shingle").withColumn("start", start)
+            .select("doc_id", "start", "length", part("shingles").alias("shingles"), part("weights").alias("weights"))
+            .withColumn("content", F.xxhash64("shingles", "length"))
+            .dropDuplicates(["doc_id", "start", "length", "content"]))
+
+
 def _weight(shingles: Column) -> Column:
     return F.aggregate(shingles, F.lit(0), lambda total, s: total + s["weights"])
 
@@ -85,25 +99,10 @@ def contaminated(docs: DataFrame, items: DataFrame, percent: int = PERCENT) -> D
     """
     bench = stored(_shingled(items.select("item_id", "text")).where(F.col("n_words") >= WIDTH)
                    .withColumnRenamed("n_words", "length"), "benchmark-shingles")
-    marks = bench.select("length", F.posexplode("shingles").alias("place", "shingle")).distinct()
-    if marks.count() <= MOST_BROADCAST:
-        marks = F.broadcast(marks)
-    rows = docs.select("doc_id", "text").withColumn("text_hash", F.xxhash64("text"))
-    starts = stored(
-        # the outer form: a plain explode would first filter by, and so compute twice, the whole expression
-        _shingled(rows).select("doc_id", "text_hash", "n_words", F.posexplode_outer("shingles").alias("at", "shingle"))
-        .join(marks, "shingle")
-        .select("doc_id", "text_hash", "length",
-                F.greatest(F.least(F.col("at") - F.col("place"), F.col("n_words") - F.col("length")), F.lit(0)).alias("start"))
-        .distinct(), "window-starts")
-    by_doc = starts.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("length", "start")).alias("windows"))
-    part = lambda column: F.slice(column, F.col("w.start") + 1, F.col("w.length") - (WIDTH - 1))
-    found = stored(
-        _shingled(rows.join(by_doc, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"]))
-        .withColumn("w", F.explode("windows"))
-        .select("doc_id", F.col("w.start").alias("start"), F.col("w.length").alias("length"),
-                part("shingles").alias("shingles"), part("weights").alias("weights"))
-        .withColumn("content", F.xxhash64("shingles", "length")), "windows")
+    marks = bench.select("item_id", "length", F.posexplode("shingles").alias("place", "shingle"))
+    lots = -(-marks.count() // MOST_BROADCAST) or 1
+    found = [_windows(docs, marks.where(F.pmod(F.xxhash64("item_id"), F.lit(lots)) == lot)) for lot in range(lots)]
+    found = stored(reduce(DataFrame.unionByName, found), "windows")
     contents = found.groupBy("content", "length").agg(F.first("shingles").alias("shingles"), F.first("weights").alias("weights"))
     contents = stored(contents, "window-contents")
     windows = _blocks(_fingerprints(contents, "content"), [0])
