@@ -131,7 +131,7 @@ class _Chat:
 
     def end(self) -> Iterator[dict]:
         def closing(state: str | None) -> tuple[str, ...]:
-            return () if state == LAST else (*FILLERS[state, LAST], LAST)
+            return () if state in (None, LAST) else (*FILLERS[state, LAST], LAST)
 
         state = min(self.ways, key=lambda s: self.ways[s][0] + INSERT * len(closing(s)))
         yield from self._render(self._path(self.ways[state][1]))

@@ -85,8 +85,9 @@ def aligned(a: list[int], b: list[int]) -> list[tuple[int, int]]:
 def common_blocks(earlier: list[int], later: list[int], sizes: list[int], least: int) -> list[int]:
     """Positions in ``later`` of all common blocks of ``least`` words or more.
 
-    Blocks that changed their order do not fit one alignment; what is left of
-    the later text is aligned again until nothing more is found.
+    Blocks that changed their order do not fit one alignment. So lines that have
+    been aligned, in blocks long or short, are set aside and the rest is aligned
+    again until nothing more is common.
     """
     removed: list[int] = []
     left = list(range(len(later)))
@@ -94,7 +95,8 @@ def common_blocks(earlier: list[int], later: list[int], sizes: list[int], least:
         found: list[int] = []
         block: list[int] = []
         previous = (-2, -2)
-        for i, j in [*aligned(earlier, [later[p] for p in left]), (-9, -9)]:
+        pairs = aligned(earlier, [later[p] for p in left])
+        for i, j in [*pairs, (-9, -9)]:
             adjacent = j == previous[1] + 1 and i == previous[0] + 1 and left[j] == left[previous[1]] + 1
             if not adjacent:
                 if sum(sizes[p] for p in block) >= least:
@@ -103,10 +105,10 @@ def common_blocks(earlier: list[int], later: list[int], sizes: list[int], least:
             if j >= 0:
                 block.append(left[j])
             previous = (i, j)
-        if not found:
-            return sorted(removed)
         removed += found
-        gone = set(found)
+        if not pairs:
+            return sorted(removed)
+        gone = {left[j] for _, j in pairs}
         left = [p for p in left if p not in gone]
 
 
