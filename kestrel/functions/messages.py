@@ -11,10 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-
 # Digits without a leading zero ('0' itself allowed).
-CANONICAL_DIGITS = r"^(0|[1-9][0-9]*)$"
+CANONICAL_DIGITS = r"\A(0|[1-9][0-9]*)\z"
 
 
 def utf8_text(col: str | Column) -> Column:
@@ -23,13 +21,15 @@ def utf8_text(col: str | Column) -> Column:
     return F.try_validate_utf8(c.cast("string"))
 
 
-def parse_object(text: Column) -> Column:
-    """A VARIANT holding a JSON object, or null for anything else.
+def parse_whole(text: Column) -> Column:
+    """The VARIANT of a text that is one JSON value and nothing else, or null.
 
-    Parses twice when inlined; jobs that reuse the result select
-    ``F.try_parse_json`` into a column first and apply :func:`keep_object`.
+    ``try_parse_json`` stops after the first value, so text behind it is only
+    noticed when the value stands inside an array and inside an object.
     """
-    return keep_object(F.try_parse_json(text))
+    alone = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
+    return F.when(alone, F.try_parse_json(text))
 
 
 def keep_object(v: Column) -> Column:
@@ -52,25 +52,6 @@ def string_field(v: Column, name: str) -> Column:
     return string_value(field(v, name))
 
 
-def sequence_value(fv: Column) -> Column:
-    """A non-negative integer sequence number from a field variant, or null when invalid.
-
-    Accepts a JSON integer (no fraction, no exponent) >= 0, or a string of
-    digits without a leading zero, so ``"3"`` equals ``3``.
-    """
-    t = F.schema_of_variant(fv)
-    as_int = F.when(t.isin(INTEGER_TYPES), F.variant_get(fv, "$", "bigint"))
-    text = F.variant_get(fv, "$", "string")
-    as_text = F.when((t == F.lit("STRING")) & text.rlike(CANONICAL_DIGITS), text.try_cast("bigint"))
-    n = F.coalesce(as_int, as_text)
-    return F.when(n >= 0, n)
-
-
-def sequence_number(v: Column, name: str = "order") -> Column:
-    """A valid sequence number read from field ``name`` of an object variant."""
-    return sequence_value(field(v, name))
-
-
 def decode_base64_text(col: str | Column) -> Column:
     """Standard base64 to UTF-8 text; null for bad base64 or bad UTF-8."""
     c = F.col(col) if isinstance(col, str) else col

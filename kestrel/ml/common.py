@@ -122,7 +122,7 @@ def roc_auc(scored: DataFrame, label_col: str, p_positive: Column) -> float:
     """Area under the ROC curve of a 0/1 label against a positive-class score."""
     df = scored.select(F.col(label_col).cast("double").alias("_y"), p_positive.alias("_s"))
     return BinaryClassificationEvaluator(rawPredictionCol="_s", labelCol="_y",
-                                         metricName="areaUnderROC").evaluate(df)
+                                         metricName="areaUnderROC", numBins=0).evaluate(df)
 
 
 def probability_array(col: str = "probability") -> Column:

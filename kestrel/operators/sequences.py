@@ -71,7 +71,7 @@ def first_missing(df: DataFrame, key: str, seq: str, out: str = "first_missing",
     nxt = present.select(F.col(key).alias("_k"), (F.col(seq) - 1).alias("_prev"))
     tails = (present.join(nxt, (F.col(key) == F.col("_k")) & (F.col(seq) == F.col("_prev")),
                           "left_anti")
-                    .select(key, (F.col(seq) + 1).alias("_cand")))
+                    .select(key, F.try_add(F.col(seq), F.lit(1)).alias("_cand")))
     return (tails.groupBy(key)
                  .agg(F.min("_cand").alias("_least"))
                  .select(key, F.col("_least").cast("bigint").alias(out))

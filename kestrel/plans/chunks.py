@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.messages import CANONICAL_DIGITS, field, to_message, utf8_text
+from kestrel.functions.messages import CANONICAL_DIGITS, field, parse_whole, to_message, utf8_text
 from kestrel.operators.sequences import bucketed_rank, first_missing, latest_by, ordered_concat
 from kestrel.session import fresh_path
 from kestrel.sources.tables import read_table
@@ -38,7 +38,7 @@ def route_messages(log: DataFrame) -> DataFrame:
     """
     text = log.select("msg_offset", "message_id", utf8_text("data").alias("_text"))
     parsed = text.select("msg_offset", "message_id", "_text",
-                         F.try_parse_json("_text").alias("_p"))
+                         parse_whole(F.col("_text")).alias("_p"))
     # Validity and JSON types come from the variant; values from one from_json
     # pass with every field read as text (numbers keep their literal text).
     typed = parsed.select(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.functions.messages import decode_base64_text, keep_object, string_field
+from kestrel.functions.messages import decode_base64_text, keep_object, parse_whole, string_field
 from kestrel.operators import text_ops
 from kestrel.session import build_session, fresh_path
 from kestrel.sources.tables import read_table
@@ -21,7 +21,7 @@ from kestrel.sources.tables import read_table
 PDF = "application/pdf"
 
 # Standard base64: groups of four from the 64-letter alphabet, '=' padding at the end only.
-STANDARD_BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+STANDARD_BASE64 = r"\A([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 # Word weights for sentiment scoring.
 SENTIMENT_LEXICON = {
@@ -56,13 +56,13 @@ def decode_notices(notices: DataFrame, content_type: str = PDF) -> DataFrame:
     """
     data = F.col("message.data")
     text = F.when(data.rlike(STANDARD_BASE64), decode_base64_text(data))
-    notices = (notices.withColumn("_p", F.try_parse_json(text))
+    notices = (notices.withColumn("_p", parse_whole(text))
                       .withColumn("_v", keep_object(F.col("_p"))))
     v = F.col("_v")
     bucket, name = string_field(v, "bucket"), string_field(v, "name")
     ctype = string_field(v, "contentType")
     gen_text = string_field(v, "generation")
-    generation = F.when(gen_text.rlike(r"^[0-9]+$"), gen_text.try_cast("bigint"))
+    generation = F.when(gen_text.rlike(r"\A[0-9]+\z"), gen_text.try_cast("bigint"))
     reason = (F.when(v.isNull(), F.lit("bad_payload"))
                .when(ctype.isNull() | (ctype != F.lit(content_type)), F.lit("not_pdf"))
                .when(bucket.isNull() | name.isNull(), F.lit("no_object")))

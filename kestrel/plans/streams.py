@@ -17,39 +17,39 @@ from kestrel.streaming import fanout, reassembly
 
 TTL_MS = 60 * 60 * 1000
 FAN_OUT_CONSUMERS = ["archive", "reassembly"]
-LOG_FILE, NOTICE_FILE = "chunk_messages.parquet", "upload_notices.parquet"
+# with the star, the path matches a table that is one file and one that is a folder
+LOG, NOTICES = "chunk_messages.parquet*", "upload_notices.parquet*"
 
 
 def reassemble_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stateful stream reassembly of the chunk log; one row per end marker."""
     out, ckpt = fresh_path(spark, "reassembled"), fresh_path(spark, "reassembly_ckpt")
-    reassembly.run_reassembly(spark, root, out, ckpt,
-                              dead_letter_path=fresh_path(spark, "chunk_dead_letters"),
-                              file_glob=LOG_FILE)
+    reassembly.run_reassembly(spark, f"{root}/{LOG}", out, ckpt,
+                              dead_letter_path=fresh_path(spark, "chunk_dead_letters"))
     return reassembly.read_output(spark, out).drop("emitted")
 
 
 def reassemble_stream_ttl(spark: SparkSession, root: str) -> DataFrame:
     """Stream reassembly that also emits chunks left buffered past a one-hour TTL."""
     out, ckpt = fresh_path(spark, "reassembled_ttl"), fresh_path(spark, "reassembly_ttl_ckpt")
-    reassembly.run_reassembly(spark, root, out, ckpt,
+    reassembly.run_reassembly(spark, f"{root}/{LOG}", out, ckpt,
                               dead_letter_path=fresh_path(spark, "chunk_dead_letters"),
-                              ttl_ms=TTL_MS, file_glob=LOG_FILE)
+                              ttl_ms=TTL_MS)
     return reassembly.read_output(spark, out)
 
 
 def chunk_fan_out(spark: SparkSession, root: str) -> DataFrame:
     """Every message delivered once to each independent consumer."""
     outs, ckpts = fresh_path(spark, "fan_out"), fresh_path(spark, "fan_out_ckpt")
-    for name in FAN_OUT_CONSUMERS:
-        fanout.run_consumer(spark, name, root, outs, ckpts, file_glob=LOG_FILE)
+    running = [fanout.start_consumer(spark, name, f"{root}/{LOG}", outs, ckpts) for name in FAN_OUT_CONSUMERS]
+    for query in running:
+        query.awaitTermination()
     return fanout.delivered(spark, outs, FAN_OUT_CONSUMERS)
 
 
 def summarize_new_documents(spark: SparkSession, root: str) -> DataFrame:
     """Extractive summary per accepted upload notice, from the notice stream."""
     out, dead = fresh_path(spark, "upload_summaries"), fresh_path(spark, "notice_dead_letters")
-    doc_stream.run_summaries(spark, root, read_table(spark, root, "stored_docs"), out, dead,
-                             fresh_path(spark, "upload_summaries_ckpt"),
-                             file_glob=NOTICE_FILE)
+    doc_stream.run_summaries(spark, f"{root}/{NOTICES}", read_table(spark, root, "stored_docs"), out, dead,
+                             fresh_path(spark, "upload_summaries_ckpt"))
     return doc_stream.read_summaries(spark, out)

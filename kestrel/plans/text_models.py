@@ -35,7 +35,7 @@ def resolve_examples(examples: DataFrame, docs: DataFrame) -> DataFrame:
     """One row per example with its text; URIs resolve to the newest stored body."""
     ref = F.col("text_or_uri")
     is_uri = ref.startswith("gs://")
-    rest = F.substring(ref, 6, 1 << 30)
+    rest = F.expr("substring(text_or_uri, 6)")
     bucket = F.substring_index(rest, "/", 1)
     name = F.when(F.instr(rest, "/") > 0, F.expr("substring(text_or_uri, 6 + instr(substring(text_or_uri, 6), '/'))"))
     ex = examples.select("example_id", "text_or_uri", "label", is_uri.alias("_is_uri"),

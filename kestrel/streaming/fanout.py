@@ -10,20 +10,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.streaming.reassembly import read_log_stream
 
 
-def run_consumer(spark: SparkSession, name: str, log_path: str, output_root: str,
-                 checkpoint_root: str, max_files: int | None = None,
-                 file_glob: str | None = None) -> None:
-    """Deliver every message not yet seen by consumer ``name``, then stop."""
+def start_consumer(spark: SparkSession, name: str, log_path: str, output_root: str,
+                   checkpoint_root: str, max_files: int | None = None,
+                   file_glob: str | None = None) -> StreamingQuery:
+    """Start to deliver every message not yet seen by consumer ``name``."""
     stream = read_log_stream(spark, log_path, max_files, file_glob)
     out = stream.select(F.lit(name).alias("consumer"), "msg_offset")
-    q = (out.writeStream.format("parquet").outputMode("append")
+    return (out.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", f"{checkpoint_root}/{name}")
             .trigger(availableNow=True).start(f"{output_root}/{name}"))
-    q.awaitTermination()
+
+
+def run_consumer(spark: SparkSession, name: str, log_path: str, output_root: str,
+                 checkpoint_root: str, max_files: int | None = None,
+                 file_glob: str | None = None) -> None:
+    """Deliver every message not yet seen by consumer ``name``, then stop."""
+    start_consumer(spark, name, log_path, output_root, checkpoint_root, max_files,
+                   file_glob).awaitTermination()
 
 
 def delivered(spark: SparkSession, output_root: str, names: list[str]) -> DataFrame:
