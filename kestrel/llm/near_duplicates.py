@@ -9,7 +9,7 @@ hash functions, and a document is done as soon as no later rank can win.
 Documents with equal sets form one class, and classes that agree on a whole
 band of slots are candidates. Candidates meet over the rarest shingles they share,
 which spares a large group of loose copies from meeting pair by pair; see
-``_links``. Links are confirmed on whole sets and joined to components by
+``_roots``. Links are confirmed on whole sets and joined to components by
 union-find.
 """
 
@@ -126,16 +126,17 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
             .select(F.col("col.shingle").alias("shingle"), "class", "size", (F.col("lone") + F.col("pos")).alias("at")))
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame | None:
-    """Links between similar classes, enough to join every component.
+def _roots(sets: DataFrame, percent: int) -> DataFrame:
+    """Each class that has a similar one, with its component's smallest: (class, now).
 
     Classes meet over the rare shingles they share. For each such shingle some
     classes, the pivots, meet all others that are not in their component yet,
     and leave. One pivot joins a large group of copies at once; each later
-    round takes 64 times as many, so that few rounds finish the rest.
+    round takes 64 times as many, so that few rounds finish the rest. A round
+    without a new link leaves the components as they are.
     """
     waiting = stored(_prefixes(sets, percent).withColumn("root", F.col("class")), "near-waiting")
-    links, many = None, 1
+    roots, many = sets.sparkSession.createDataFrame([], "class binary, now binary"), 1
     while True:
         pivots = (waiting.groupBy("shingle", (F.pmod(F.xxhash64("class"), F.lit(many))).alias("lot"))
                   .agg(F.min(F.struct("at", "class", "root", "size")).alias("p"),
@@ -144,23 +145,25 @@ def _links(sets: DataFrame, percent: int) -> DataFrame | None:
         pivots = stored(pivots.select("shingle", "p")
                         .join(open_ones.where("low <> high").select("shingle"), "shingle"), "near-pivots")
         if pivots.isEmpty():
-            return links
+            return roots
         most = F.least(F.col("size") - F.col("at"), F.col("p.size") - F.col("p.at"))
         pairs = (waiting.join(pivots, "shingle").where(F.col("root") != F.col("p.root"))
                  .where(_similar(most, F.col("size") + F.col("p.size") - most, percent))
                  .select(F.least("class", "p.class").alias("a"), F.greatest("class", "p.class").alias("b")).distinct())
         left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("x"))
         right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("y"))
-        met = (pairs.join(left, "a").join(right, "b")
-               .withColumn("common", F.size(F.array_intersect("x", "y")))
-               .where(_similar(F.col("common"), F.size("x") + F.size("y") - F.col("common"), percent))
-               .select("a", "b"))
-        links = stored(met if links is None else links.unionByName(met), "near-links")
-        roots = connected_components(links).select(F.col("node").alias("class"), F.col("root").alias("now"))
-        waiting = stored(
-            waiting.join(pivots.select("shingle", F.col("p.class").alias("class")), ["shingle", "class"], "left_anti")
-            .join(pivots.select("shingle").distinct(), "shingle", "left_semi").join(roots, "class", "left")
-            .withColumn("root", F.coalesce("now", "root")).drop("now"), "near-waiting")
+        links = stored(pairs.join(left, "a").join(right, "b")
+                       .withColumn("common", F.size(F.array_intersect("x", "y")))
+                       .where(_similar(F.col("common"), F.size("x") + F.size("y") - F.col("common"), percent))
+                       .select("a", "b"), "near-links")
+        waiting = (waiting
+                   .join(pivots.select("shingle", F.col("p.class").alias("class")), ["shingle", "class"], "left_anti")
+                   .join(pivots.select("shingle").distinct(), "shingle", "left_semi"))
+        if not links.isEmpty():
+            roots = connected_components(links.union(roots)).toDF("class", "now")
+            waiting = (waiting.join(roots, "class", "left")
+                       .withColumn("root", F.coalesce("now", "root")).drop("now"))
+        waiting = stored(waiting, "near-waiting")
         many *= 64
 
 
@@ -188,13 +191,8 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, width: int = 5,
     sets = stored(rows.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
                   .mapInArrow(_full_sets(width), "class binary, shingles array<long>")
                   .join(wanted.select("class"), "class", "left_semi").dropDuplicates(["class"]), "near-sets")
-    links = _links(sets, percent)
-    sketches = sketches.drop("bands")
-    if links is None:
-        grouped = sketches.withColumn("root", F.col("class"))
-    else:
-        grouped = (sketches.join(connected_components(links).withColumnRenamed("node", "class"), "class", "left")
-                   .withColumn("root", F.coalesce("root", "class")))
+    grouped = (sketches.drop("bands").join(_roots(sets, percent), "class", "left")
+               .withColumn("root", F.coalesce("now", "class")))
     least = grouped.groupBy("root").agg(F.min("doc_id").alias("least"))
     return (grouped.join(least.where("root is not null"), "root", "left")
             .withColumn("component_id", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("least")))
