@@ -8,6 +8,8 @@ failing the job under ANSI mode.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,12 +40,13 @@ STANDARD_COLUMNS = [
 ]
 
 FLAG_TRUE = "1.00"
+NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def to_number(col: str | Column) -> Column:
     """Decimal text to double; null, empty or non-numeric text gives null."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.try_cast("double")
+    return F.when(c.rlike(NUMBER), c.try_cast("double"))
 
 
 def to_flag(col: str | Column) -> Column:
@@ -52,13 +55,21 @@ def to_flag(col: str | Column) -> Column:
     return c.eqNullSafe(F.lit(FLAG_TRUE))
 
 
-def standardize_flights(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Project raw flight records to the 19 renamed, typed view columns.
+def raw_names(columns: Collection[str]) -> list[str]:
+    """The raw columns behind the named view columns."""
+    return [raw_col for view_col, raw_col, _ in STANDARD_COLUMNS if view_col in columns]
+
+
+def standardize_flights(raw: DataFrame, keep: list[str] | None = None,
+                        columns: Collection[str] | None = None) -> DataFrame:
+    """Project raw flight records to the renamed, typed view columns, all 19 or those of ``columns``.
 
     ``keep`` names further raw columns to pass through unchanged.
     """
     exprs = [F.col(c) for c in (keep or [])]
     for view_col, raw_col, kind in STANDARD_COLUMNS:
+        if columns is not None and view_col not in columns:
+            continue
         if kind == "number":
             exprs.append(to_number(raw_col).alias(view_col))
         elif kind == "flag":

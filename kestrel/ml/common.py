@@ -2,8 +2,8 @@
 
 Splits hash a key column rather than draw random numbers, so a row's split
 does not depend on the data's order, partitioning or a rerun. The cut
-points are quantiles of the hash taken with a fine-grained sketch, so each
-split's size matches its fraction to within about one row per hundred thousand.
+points come from exact counts of the hash's leading bits, so each split's size
+matches its fraction to within about two rows per hundred thousand.
 
 Metrics are plain aggregates over (label, prediction) pairs, exact at any
 size; ROC AUC uses Spark's evaluator over the positive-class probability.
@@ -11,36 +11,46 @@ size; ROC AUC uses Spark's evaluator over the positive-class probability.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.operators.aggregates import attach_total
+from kestrel.session import work_root
+from kestrel.sources.tables import read_if_exists
+
+BUCKET_BITS = 16
 
 
 def hash_split(df: DataFrame, keys: list[str], names: list[str], fractions: list[float],
                seed: int = 7, out: str = "split") -> DataFrame:
     """Assign each row one of ``names`` with the given fractions, by key hash.
 
-    ``h = xxhash64(seed, keys)``; cut points are the cumulative fractions'
-    quantiles of h (a 1e-5 relative-rank sketch), joined back as one row.
+    The leading ``BUCKET_BITS`` bits of ``xxhash64(seed, keys)`` put each row in
+    a bucket. Exact bucket sizes give the first bucket at which each cumulative
+    fraction is reached; those few cuts are joined back as one row.
     """
     if abs(sum(fractions) - 1.0) > 1e-9:
         raise ValueError("fractions must sum to 1")
     h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
-    tagged = df.withColumn("_h", h)
+    tagged = df.withColumn("_h", F.shiftright(h, 64 - BUCKET_BITS))
     cum, acc = [], 0.0
     for f in fractions[:-1]:
         acc += f
         cum.append(acc)
     if not cum:
         return tagged.withColumn(out, F.lit(names[0])).drop("_h")
-    cuts = tagged.agg(F.percentile_approx("_h", F.array(*[F.lit(c) for c in cum]), 100000)
+    sizes = tagged.groupBy("_h").agg(F.count("*").alias("n"))
+    ranked = sizes.select("_h", F.sum("n").over(Window.orderBy("_h")).alias("upto"),  # 2^BUCKET_BITS rows at most
+                          F.sum("n").over(Window.partitionBy(F.lit(0))).alias("total"))
+    cuts = ranked.agg(F.array(*[F.min(F.when(F.col("upto") >= c * F.col("total"), F.col("_h"))) for c in cum])
                       .alias("_cuts"))
     split = F.lit(names[-1])
     for i in reversed(range(len(cum))):
@@ -160,10 +170,8 @@ class ModelRegistry:
         self.log_path = f"{self.root}/_events"
 
     def events(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(REGISTRY_SCHEMA).parquet(self.log_path)
-        except Exception:
-            return self.spark.createDataFrame([], REGISTRY_SCHEMA)
+        found = read_if_exists(self.spark, self.log_path, REGISTRY_SCHEMA)
+        return self.spark.createDataFrame([], REGISTRY_SCHEMA) if found is None else found
 
     def _record(self, name: str, version: int, action: str, path: str | None) -> None:
         row = self.spark.createDataFrame([(name, version, action, path)],
@@ -193,6 +201,15 @@ class ModelRegistry:
             raise KeyError(f"no model named {name!r}")
         return PipelineModel.load(row["path"])
 
+    def load_or_fit(self, name: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
+        """The saved model of that name; if there is none, fit one and save it."""
+        try:
+            return self.load(name)
+        except KeyError:
+            model = fit()
+            self.save(model, name)
+            return model
+
     def list(self) -> DataFrame:
         """Current models: name, latest version, its path and save time."""
         return (self._state().where(F.col("action") == F.lit("save"))
@@ -206,3 +223,9 @@ class ModelRegistry:
             return False
         self._record(name, row["version"], "drop", None)
         return True
+
+
+def models_of(spark: SparkSession, tables: str) -> ModelRegistry:
+    """The lasting registry of models trained on the tables in one folder."""
+    name = hashlib.sha256(tables.rstrip("/").encode()).hexdigest()[:16]
+    return ModelRegistry(spark, f"{work_root(spark)}/models/{name}")

@@ -65,7 +65,8 @@ def exact_mean_rounded(total: Column, n: Column, digits: int = 2) -> Column:
     scale = 10 ** digits
     t = total.cast("decimal(38,0)")
     nn = n.cast("decimal(38,0)")
-    mag = F.floor((F.lit(2 * scale) * F.abs(t) + nn) / (F.lit(2) * nn))
+    part, whole = F.lit(2 * scale) * F.abs(t) + nn, F.lit(2) * nn
+    mag = (part - part % whole) / whole  # division without a remainder is not rounded
     return (F.signum(t) * mag / F.lit(scale)).cast("double")
 
 
@@ -188,6 +189,7 @@ def kernel_density(spark: SparkSession, df: DataFrame, col: str, points: int = 1
     per distinct value (a partial aggregate), then each distinct value adds
     its weighted kernel to every grid point, and the contributions are
     summed per point. Work grows with distinct values times grid points.
+    Values without any spread have no density: it is null.
     """
     x = F.col(col).cast("double")
     vals = df.select(x.alias("x")).where(F.col("x").isNotNull())
@@ -200,10 +202,10 @@ def kernel_density(spark: SparkSession, df: DataFrame, col: str, points: int = 1
               .select("x", "m", "n", "h", "lo", "hi",
                       F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_index")))
     grid_x = F.col("lo") + F.col("point_index") * step
-    z = (grid_x - F.col("x")) / F.col("h")
+    z = F.try_divide(grid_x - F.col("x"), F.col("h"))
     contrib = F.col("m") * F.exp(-(z * z) / 2.0)
     norm = F.col("n") * F.col("h") * F.lit((2.0 * 3.141592653589793) ** 0.5)
-    return (spread.select("point_index", grid_x.alias("px"), (contrib / norm).alias("c"))
+    return (spread.select("point_index", grid_x.alias("px"), F.try_divide(contrib, norm).alias("c"))
                   .groupBy("point_index")
                   .agg(F.first("px").alias("x"), F.sum("c").alias("density"))
                   .select(F.col("point_index").cast("int"), "x", "density"))

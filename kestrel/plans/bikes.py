@@ -76,7 +76,7 @@ def station_install_year(spark: SparkSession, root: str) -> DataFrame:
 def save_trips_by_month(df: DataFrame, path: str) -> None:
     """Write trips partitioned by the UTC month of stop time, sorted by gender."""
     write_partitioned(df, path, time_col="stoptime", month_col=MONTH_COL,
-                      cluster_by=["gender"])
+                      cluster_by=["gender", "trip_id"])
 
 
 def trips_partitioned_by_month(spark: SparkSession, root: str) -> DataFrame:

@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kestrel.functions.messages import CANONICAL_DIGITS, field, parse_whole, to_message, utf8_text
 from kestrel.operators.sequences import bucketed_rank, first_missing, latest_by, ordered_concat
 from kestrel.session import fresh_path
-from kestrel.sources.tables import read_table
+from kestrel.sources.tables import read_if_exists, read_table
 
 CHUNK, MARKER = "audioChunk", "endOfStream"
 MESSAGE_FIELDS = "userId string, type string, data string, order string"
@@ -217,14 +218,17 @@ def chunk_messages_from(df: DataFrame, key: str, order_by: list[str], payload: s
         .cast("string"))
 
 
-def append_to_log(spark: SparkSession, messages: DataFrame, log_path: str,
-                  start_offset: int = 0) -> DataFrame:
+def append_to_log(spark: SparkSession, messages: DataFrame, log_path: str) -> DataFrame:
     """Append messages to a log that routing can read, markers after their chunks.
 
+    Offsets start after the greatest in the log; one writer appends at a time.
     Offsets increase with each key's chunk numbers and put the marker
     last: rows are clustered by key and sorted by (is marker, seq) inside
     each partition before ``monotonically_increasing_id`` assigns offsets.
     """
+    earlier = read_if_exists(spark, log_path, T.StructType([T.StructField("msg_offset", T.LongType())]))
+    last = None if earlier is None else earlier.agg(F.max("msg_offset")).first()[0]
+    start_offset = 0 if last is None else last + 1
     ordered = (messages.repartition("user_id")
                        .sortWithinPartitions("user_id", F.col("seq").isNull(), "seq"))
     log = ordered.select(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.functions.flights import (completed, day_of_week, flight_status, hhmm_hour,
-                                       is_on_time, standardize_flights, threshold_label)
+                                       is_on_time, raw_names, standardize_flights, threshold_label)
 from kestrel.operators.aggregates import (approx_quantiles, describe, kernel_density,
                                           rate_columns, share_by)
 from kestrel.session import fresh_path
@@ -83,19 +83,20 @@ def read_monthly_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     return df.withColumn("src_file", F.coalesce(F.col("src_file"), name))
 
 
-def latest_flights(raw: DataFrame) -> DataFrame:
-    """One row per flight: the row with the greatest ``load_ts``.
+def latest_flights(raw: DataFrame, columns: list[str] = RAW_COLUMNS) -> DataFrame:
+    """One row per flight, with the flight key and ``columns``: the row with the greatest ``load_ts``.
 
     A ``max`` over a struct led by ``load_ts`` picks it; it is an ordinary
     aggregate, so exact repeats collapse in the partial aggregate before the
     shuffle, and ties between different rows are broken the same way on
-    every run (by the remaining columns).
+    every run (by the remaining columns). Only what ``columns`` names is read
+    and shuffled.
     """
-    rest = [c for c in RAW_COLUMNS if c not in FLIGHT_KEY and c != "load_ts"]
+    rest = [c for c in columns if c not in FLIGHT_KEY and c != "load_ts"]
     best = F.max(F.struct("load_ts", *rest)).alias("r")
     return (raw.groupBy(*FLIGHT_KEY).agg(best)
                .select(*[F.col(c) if c in FLIGHT_KEY else F.col(f"r.{c}").alias(c)
-                         for c in RAW_COLUMNS]))
+                         for c in RAW_COLUMNS if c in FLIGHT_KEY or c in columns]))
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
@@ -117,20 +118,18 @@ def load_monthly(spark: SparkSession, raw: DataFrame, table_path: str) -> DataFr
     column, which Spark turns into dynamic partition pruning); merge and
     keep the latest row per flight again; stage the merged months in the
     work folder; then overwrite exactly those partitions. Rerunning a file
-    or a stopped load leaves the same table.
+    or a stopped load leaves the same table. A new table is written at once.
+    A month is written by as many tasks as its size needs.
     """
     incoming = latest_flights(raw.select(*RAW_COLUMNS)).withColumn(MONTH_COL, month_of("FlightDate"))
     if _table_exists(spark, table_path):
-        months = incoming.select(MONTH_COL).distinct()
+        months = raw.select(month_of("FlightDate").alias(MONTH_COL)).distinct()
         stored = spark.read.parquet(table_path).join(F.broadcast(months), MONTH_COL, "left_semi")
         merged = latest_flights(stored.select(*RAW_COLUMNS).unionByName(incoming.select(*RAW_COLUMNS)))
-        merged = merged.withColumn(MONTH_COL, month_of("FlightDate"))
-    else:
-        merged = incoming
-    staging = fresh_path(spark, "flights_staging")
-    merged.repartition(MONTH_COL).write.partitionBy(MONTH_COL).parquet(staging)
-    staged = spark.read.parquet(staging)
-    (staged.repartition(MONTH_COL).sortWithinPartitions(MONTH_COL, "Reporting_Airline")
+        staging = fresh_path(spark, "flights_staging")
+        merged.withColumn(MONTH_COL, month_of("FlightDate")).write.parquet(staging)
+        incoming = spark.read.parquet(staging)
+    (incoming.hint("rebalance", F.col(MONTH_COL)).sortWithinPartitions(MONTH_COL, "Reporting_Airline")
            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(MONTH_COL).parquet(table_path))
     return spark.read.parquet(table_path).select(*RAW_COLUMNS, MONTH_COL)
@@ -158,9 +157,9 @@ def date_problems(raw: DataFrame) -> DataFrame:
                      | (F.col("rebuilt") != F.date_format("FlightDate", "yyyy-MM-dd")))
 
 
-def current_flights(spark: SparkSession, root: str) -> DataFrame:
-    """Standardized rows of the loaded flights (one per flight)."""
-    return standardize_flights(latest_flights(raw_flights(spark, root)))
+def current_flights(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The named standardized columns of the loaded flights (one row per flight)."""
+    return standardize_flights(latest_flights(raw_flights(spark, root), raw_names(columns)), columns=columns)
 
 
 # ---------------------------------------------------------------- jobs
@@ -230,7 +229,7 @@ def refresh_daily_rates(spark: SparkSession, flights_path: str, rates_path: str,
         flights = flights.join(F.broadcast(touched.select(MONTH_COL).distinct()),
                                MONTH_COL, "left_semi")
     rates = daily_rates(standardize_flights(flights)).withColumn(MONTH_COL, month_of("FL_DATE"))
-    (rates.repartition(MONTH_COL).write.mode("overwrite")
+    (rates.hint("rebalance", F.col(MONTH_COL)).write.mode("overwrite")
           .option("partitionOverwriteMode", "dynamic")
           .partitionBy(MONTH_COL).parquet(rates_path))
     return spark.read.parquet(rates_path).select("FL_DATE", "flights", "on_time", "on_time_rate")
@@ -248,7 +247,8 @@ def flights_daily_rate_materialized(spark: SparkSession, root: str) -> DataFrame
 
 def flight_status_listing(spark: SparkSession, root: str) -> DataFrame:
     """Completed flights with their two-way status, 'ON TIME' or 'LATE'."""
-    df = completed(current_flights(spark, root))
+    df = completed(current_flights(spark, root, "FL_DATE", "UNIQUE_CARRIER", "ORIGIN", "DEST", "ARR_DELAY",
+                                   "CANCELLED", "DIVERTED"))
     return df.select("FL_DATE", "UNIQUE_CARRIER", "ORIGIN", "DEST", "ARR_DELAY",
                      threshold_label("ARR_DELAY").alias("flight_status"))
 
@@ -256,7 +256,7 @@ def flight_status_listing(spark: SparkSession, root: str) -> DataFrame:
 def on_time_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """On-time flights, all flights, rate and percentage."""
     on_time = is_on_time("ARR_DELAY")
-    return current_flights(spark, root).agg(
+    return current_flights(spark, root, "ARR_DELAY").agg(
         F.count_if(on_time).alias("on_time"), F.count(F.lit(1)).alias("flights"),
         (F.count_if(on_time) / F.count(F.lit(1))).alias("on_time_rate"),
         (F.lit(100.0) * F.count_if(on_time) / F.count(F.lit(1))).alias("on_time_pct"))
@@ -264,19 +264,19 @@ def on_time_scorecard(spark: SparkSession, root: str) -> DataFrame:
 
 def status_share_two_way(spark: SparkSession, root: str) -> DataFrame:
     """Flights and share per two-way status."""
-    return share_by(current_flights(spark, root), threshold_label("ARR_DELAY"),
+    return share_by(current_flights(spark, root, "ARR_DELAY"), threshold_label("ARR_DELAY"),
                     count_name="flights", pct_name="pct", key_name="status")
 
 
 def status_share_five_way(spark: SparkSession, root: str) -> DataFrame:
     """Flights and share per five-way status."""
-    return share_by(current_flights(spark, root), flight_status(),
+    return share_by(current_flights(spark, root, "ARR_DELAY", "CANCELLED", "DIVERTED"), flight_status(),
                     count_name="flights", pct_name="pct", key_name="status")
 
 
 def daily_on_time_rate(spark: SparkSession, root: str) -> DataFrame:
     """On-time rate per flight date."""
-    return daily_rates(current_flights(spark, root))
+    return daily_rates(current_flights(spark, root, "FL_DATE", "ARR_DELAY"))
 
 
 def carrier_rates(flights: DataFrame) -> DataFrame:
@@ -287,7 +287,7 @@ def carrier_rates(flights: DataFrame) -> DataFrame:
 
 def carrier_on_time_rate(spark: SparkSession, root: str) -> DataFrame:
     """On-time rate per airline, best first."""
-    return carrier_rates(current_flights(spark, root))
+    return carrier_rates(current_flights(spark, root, "UNIQUE_CARRIER", "ARR_DELAY"))
 
 
 def route_measures(flights: DataFrame, *keys: str) -> DataFrame:
@@ -299,12 +299,12 @@ def route_measures(flights: DataFrame, *keys: str) -> DataFrame:
 
 def route_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per origin and destination: flights, mean arrival delay, on-time rate."""
-    return route_measures(current_flights(spark, root), "ORIGIN", "DEST")
+    return route_measures(current_flights(spark, root, "ORIGIN", "DEST", "ARR_DELAY"), "ORIGIN", "DEST")
 
 
 def delay_heatmap(spark: SparkSession, root: str) -> DataFrame:
     """Mean arrival delay per weekday (Sunday 1) and actual departure hour."""
-    df = current_flights(spark, root)
+    df = current_flights(spark, root, "FL_DATE", "DEP_TIME", "ARR_DELAY")
     return (df.groupBy(day_of_week("FL_DATE").alias("day_of_week"),
                        hhmm_hour("DEP_TIME").alias("dep_hour"))
               .agg(F.count(F.lit(1)).alias("flights"), F.avg("ARR_DELAY").alias("avg_arr_delay")))
@@ -328,7 +328,7 @@ def drill_down(flights: DataFrame) -> DataFrame:
 
 def flight_drill_down(spark: SparkSession, root: str) -> DataFrame:
     """Route measures for total, airline and airline-route levels."""
-    return drill_down(current_flights(spark, root))
+    return drill_down(current_flights(spark, root, "UNIQUE_CARRIER", "ORIGIN", "DEST", "ARR_DELAY"))
 
 
 def filter_flights(df: DataFrame, from_date: date | None = None, to_date: date | None = None,
@@ -347,7 +347,7 @@ def filter_flights(df: DataFrame, from_date: date | None = None, to_date: date |
 
 def filtered_carrier_rate(spark: SparkSession, root: str) -> DataFrame:
     """Carrier on-time rates for May-August 2023 and airlines QX, ZV and KR."""
-    df = filter_flights(current_flights(spark, root), date(2023, 5, 1), date(2023, 8, 31),
+    df = filter_flights(current_flights(spark, root, "FL_DATE", "UNIQUE_CARRIER", "ARR_DELAY"), date(2023, 5, 1), date(2023, 8, 31),
                         carriers=["QX", "ZV", "KR"])
     return carrier_rates(df)
 
@@ -357,12 +357,13 @@ FEATURES = ["DEP_DELAY", "DISTANCE", "TAXI_OUT"]
 
 def flight_features_describe(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of the model features."""
-    return describe(completed(current_flights(spark, root)), FEATURES, name_col="feature")
+    return describe(completed(current_flights(spark, root, *FEATURES, "CANCELLED", "DIVERTED")), FEATURES, name_col="feature")
 
 
 def dep_delay_density(spark: SparkSession, root: str) -> DataFrame:
     """Gaussian kernel density of departure delay on a 100-point grid."""
-    return kernel_density(spark, completed(current_flights(spark, root)), "DEP_DELAY", 100)
+    df = completed(current_flights(spark, root, "DEP_DELAY", "CANCELLED", "DIVERTED"))
+    return kernel_density(spark, df, "DEP_DELAY", 100)
 
 
 QUANTILE_PROBS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
@@ -370,7 +371,7 @@ QUANTILE_PROBS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
 def dep_delay_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate departure-delay percentiles over all loaded flights."""
-    df = current_flights(spark, root)
+    df = current_flights(spark, root, "DEP_DELAY")
     out = approx_quantiles(df, "DEP_DELAY", QUANTILE_PROBS)
     return out.select("p", F.col("DEP_DELAY").alias("dep_delay"))
 
@@ -381,7 +382,7 @@ def route_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     The window runs per route over its months only, so it is bounded by the
     calendar, not by the number of flights.
     """
-    df = current_flights(spark, root).withColumn("flight_month", month_of("FL_DATE"))
+    df = current_flights(spark, root, "FL_DATE", "ORIGIN", "DEST", "ARR_DELAY").withColumn("flight_month", month_of("FL_DATE"))
     monthly = df.groupBy("ORIGIN", "DEST", "flight_month").agg(*rate_columns(is_on_time("ARR_DELAY")))
     prev = F.lag("on_time_rate").over(Window.partitionBy("ORIGIN", "DEST").orderBy("flight_month"))
     return monthly.select("ORIGIN", "DEST", "flight_month", "flights", "on_time_rate",

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import WORD_PATTERN
-from kestrel.ml.common import (ModelRegistry, hash_split, labelled_probs, multiclass_report)
+from kestrel.ml.common import ModelRegistry, hash_split, labelled_probs, models_of, multiclass_report
 from kestrel.operators.aggregates import share_by
 from kestrel.operators.sequences import latest_by
 from kestrel.session import fresh_path
@@ -41,7 +41,8 @@ def resolve_examples(examples: DataFrame, docs: DataFrame) -> DataFrame:
     ex = examples.select("example_id", "text_or_uri", "label", is_uri.alias("_is_uri"),
                          F.when(is_uri, bucket).alias("_bucket"),
                          F.when(is_uri, name).alias("_name"))
-    newest = latest_by(docs, ["bucket", "name"], "generation", ["body"])
+    wanted = ex.where("_is_uri").select(F.col("_bucket").alias("bucket"), F.col("_name").alias("name"))
+    newest = latest_by(docs.join(wanted, ["bucket", "name"], "left_semi"), ["bucket", "name"], "generation", ["body"])
     joined = ex.join(newest, (ex["_bucket"] == newest["bucket"]) & (ex["_name"] == newest["name"]),
                      "left")
     return joined.select(
@@ -94,8 +95,7 @@ def text_pipeline(classifier: str = "logistic", num_features: int = 1 << 16,
                   reg: float = 0.01, smoothing: float = 1.0) -> Pipeline:
     """Tokenize, hash term counts, weight by IDF and classify."""
     stages = [
-        StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="alphabetAsc",
-                      handleInvalid="keep"),
+        StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="alphabetAsc"),
         RegexTokenizer(inputCol="text", outputCol="_words", pattern=WORD_PATTERN, gaps=False,
                        toLowercase=True),
         HashingTF(inputCol="_words", outputCol="_tf", numFeatures=num_features),
@@ -118,8 +118,7 @@ def model_labels(model: PipelineModel) -> list[str]:
 def score_texts(model: PipelineModel, df: DataFrame, id_col: str = "example_id") -> DataFrame:
     """Predicted label and per-label probabilities for each text (batch or stream)."""
     labels = model_labels(model)
-    scored = model.transform(df.withColumn("label", F.lit(labels[0])) if "label" not in df.columns
-                             else df)
+    scored = PipelineModel(model.stages[1:]).transform(df)  # without the label indexer
     names = F.array(*[F.lit(l) for l in labels])
     return scored.select(id_col, F.element_at(names, F.col("prediction").cast("int") + 1)
                          .alias("predicted_label"),
@@ -191,7 +190,7 @@ def _fit_chosen(spark: SparkSession, root: str):
 def text_classifier_train(spark: SparkSession, root: str) -> DataFrame:
     """Fit on train, choose on validation, save with a version, report on test."""
     split, model = _fit_chosen(spark, root)
-    ModelRegistry(spark, fresh_path(spark, "models")).save(model, MODEL_NAME)
+    models_of(spark, root).save(model, MODEL_NAME)
     test = split.where(F.col("split") == "test")
     report = multiclass_report(score_texts(model, test), "label", "predicted_label",
                                macro_label="macro")
@@ -204,12 +203,10 @@ def text_classifier_train(spark: SparkSession, root: str) -> DataFrame:
 
 
 def text_classifier_predict(spark: SparkSession, root: str) -> DataFrame:
-    """Score every imported example that has text with the chosen classifier."""
-    split, model = _fit_chosen(spark, root)
+    """Score every imported example that has text with the saved classifier (trained if there is none)."""
+    model = models_of(spark, root).load_or_fit(MODEL_NAME, lambda: _fit_chosen(spark, root)[1])
     rows = examples(spark, root).where(F.col("text").isNotNull()).select("example_id", "text")
-    out = score_texts(model, rows)
-    split.unpersist()
-    return out
+    return score_texts(model, rows)
 
 
 def text_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:

@@ -9,8 +9,10 @@ dynamic partition overwrite, so a rerun replaces only the months it writes.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -19,27 +21,42 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def month_of(col: str | Column) -> Column:
-    """First day of the UTC month of a date or timestamp column, as a date."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.trunc(F.to_date(c), "month")
+    """First day of a date's month."""
+    return F.trunc(col, "month")
+
+
+def utc_month_of(col: str | Column) -> Column:
+    """First day of a timestamp's UTC month, in any session time zone."""
+    return month_of(F.date_from_unix_date(F.floor(F.unix_seconds(col) / 86400).cast("int")))
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is no such folder; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def write_partitioned(df: DataFrame, path: str, time_col: str, month_col: str,
                       cluster_by: list[str] | None = None,
                       mode: str = "overwrite") -> None:
-    """Write ``df`` partitioned by the month of ``time_col``.
+    """Write ``df`` partitioned by the UTC month of the timestamp ``time_col``.
 
     With ``cluster_by`` the rows are range-partitioned and sorted on
-    (month, *cluster_by) so each file holds a narrow key range. In
+    (month, *cluster_by) so each file holds a narrow key range; end the list
+    with a unique column, or rows of equal keys share one task. In
     ``overwrite`` mode only the months present in ``df`` are replaced
     (dynamic partition overwrite), so rerunning a load is idempotent.
     """
-    out = df.withColumn(month_col, month_of(time_col))
+    out = df.withColumn(month_col, utc_month_of(time_col))
     keys = [month_col, *(cluster_by or [])]
     if cluster_by:
         out = out.repartitionByRange(month_col, *cluster_by).sortWithinPartitions(*keys)
     else:
-        out = out.repartition(month_col)
+        out = out.hint("rebalance", F.col(month_col))
     (out.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(month_col)
@@ -58,7 +75,7 @@ def read_partitioned(spark: SparkSession, path: str, month_col: str,
     lo, hi = F.lit(start), F.lit(end)
     df = spark.read.parquet(path)
     return df.where(
-        (F.col(month_col) >= month_of(lo)) & (F.col(month_col) <= month_of(hi))
+        (F.col(month_col) >= utc_month_of(lo)) & (F.col(month_col) <= utc_month_of(hi))
         & (F.col(time_col) >= lo) & (F.col(time_col) <= hi))
 
 

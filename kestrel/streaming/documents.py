@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from kestrel.operators.text_ops import extractive_summary
 from kestrel.plans.documents import decode_notices
+from kestrel.sources.tables import read_if_exists
 
 NOTICE_SCHEMA = T.StructType([
     T.StructField("notice_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
@@ -30,11 +31,10 @@ SUMMARY_SCHEMA = "message_id string, uri string, summary string, batch_id bigint
 
 
 def _existing(spark: SparkSession, path: str, before: int) -> DataFrame:
-    try:
-        out = spark.read.schema(SUMMARY_SCHEMA).parquet(path)
-        return out.where(F.col("batch_id") < F.lit(before)).select("message_id")
-    except Exception:
+    out = read_if_exists(spark, path, T.StructType.fromDDL(SUMMARY_SCHEMA))
+    if out is None:
         return spark.createDataFrame([], "message_id string")
+    return out.where(F.col("batch_id") < F.lit(before)).select("message_id")
 
 
 def summarize_batch(docs: DataFrame, output_path: str, dead_letter_path: str):

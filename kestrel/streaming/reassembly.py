@@ -9,9 +9,10 @@ order: a chunk sets its buffer entry, a marker emits the gap-free prefix
 from the checkpoint neither loses nor repeats output. Rejected messages
 go to a dead-letter table by a second query with its own checkpoint.
 
-With a time-to-live, a user whose buffer has not changed for that long has
-the buffered chunks emitted (in number order, as one ``expired`` row) and
-cleared, so stranded chunks do not stay in state for ever.
+With a time-to-live, every chunk that has been buffered for that long is
+emitted (in number order, one ``expired`` row for all of a user's due at that
+time) and cleared, however busy the user is, so stranded chunks do not stay in
+state for ever.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ OUTPUT_SCHEMA = T.StructType([
 STATE_SCHEMA = T.StructType([
     T.StructField("seqs", T.ArrayType(T.LongType())),
     T.StructField("payloads", T.ArrayType(T.StringType())),
+    T.StructField("arrivals", T.ArrayType(T.LongType())),  # ms, processing time
 ])
 
 
@@ -49,33 +51,32 @@ def _reassembler(ttl_ms: int | None):
 
     def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         user = key[0]
-        buf: dict[int, str] = {}
+        buf: dict[int, tuple[str, int]] = {}  # number -> payload, arrival
         if state.exists:
-            seqs, payloads = state.get
-            buf = dict(zip(seqs, payloads))
+            seqs, payloads, arrivals = state.get
+            buf = dict(zip(seqs, zip(payloads, arrivals)))
         out = []
-        if state.hasTimedOut:
-            if buf:
-                ordered = sorted(buf)
-                out.append((None, user, len(ordered), "".join(buf[s] for s in ordered), "expired"))
-            state.remove()
-            yield pd.DataFrame(out, columns=OUTPUT_SCHEMA.names)
-            return
-        batch = pd.concat(list(frames), ignore_index=True).sort_values("msg_offset")
+        now = 0 if ttl_ms is None else state.getCurrentProcessingTimeMs()
+        due = [] if ttl_ms is None else sorted(s for s, (_, arrived) in buf.items() if arrived + ttl_ms <= now)
+        if due:
+            out.append((None, user, len(due), "".join(buf.pop(s)[0] for s in due), "expired"))
+        batch = pd.DataFrame(columns=["msg_offset", "kind", "seq", "payload"])
+        if not state.hasTimedOut:
+            batch = pd.concat(list(frames), ignore_index=True).sort_values("msg_offset")
         for off, kind, seq, payload in zip(batch["msg_offset"], batch["kind"], batch["seq"],
                                            batch["payload"]):
             if kind == "chunk":
-                buf[int(seq)] = payload
+                buf[int(seq)] = payload, now
             else:
                 k, parts = 0, []
                 while k in buf:
-                    parts.append(buf.pop(k))
+                    parts.append(buf.pop(k)[0])
                     k += 1
                 out.append((int(off), user, k, "".join(parts), "marker"))
         if buf:
-            state.update((list(buf.keys()), list(buf.values())))
+            state.update((list(buf), [p for p, _ in buf.values()], [at for _, at in buf.values()]))
             if ttl_ms is not None:
-                state.setTimeoutDuration(ttl_ms)
+                state.setTimeoutDuration(max(1, min(at for _, at in buf.values()) + ttl_ms - now))
         else:
             state.remove()
         yield pd.DataFrame(out, columns=OUTPUT_SCHEMA.names)
