@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import replace_literal, split_literal
@@ -118,6 +118,31 @@ def trips_partition_inventory(spark: SparkSession, root: str) -> DataFrame:
     return list_partitions(spark, path, MONTH_COL)
 
 
+def station_rebalancing(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and UTC day: departures, arrivals and the bikes it needs in the morning.
+
+    Trips are first counted per instant, as all at one instant take effect
+    together. The lowest point of the day's running stock is what must be there.
+    """
+    rides = trips(spark, root)
+    moves = rides.select(F.col("start_station_id").alias("station_id"), F.col("starttime").alias("at"),
+                         F.lit(1).alias("out"), F.lit(0).alias("back")).unionByName(
+        rides.where("end_station_id is not null").select(
+            F.col("end_station_id").alias("station_id"), F.col("stoptime").alias("at"),
+            F.lit(0).alias("out"), F.lit(1).alias("back")))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("at") / 86400).cast("int"))
+    instants = (moves.groupBy("station_id", "at").agg(F.sum("out").alias("out"), F.sum("back").alias("back"))
+                .withColumn("day", day))
+    stock = F.sum(F.col("back") - F.col("out")).over(Window.partitionBy("station_id", "day").orderBy("at"))
+    days = instants.withColumn("stock", stock).groupBy("station_id", "day").agg(
+        F.sum("out").alias("departures"), F.sum("back").alias("arrivals"),
+        F.greatest(F.lit(0), -F.min("stock")).alias("bikes_needed"))
+    names = read_table(spark, root, "bike_stations").select("station_id", "name")
+    return days.join(names, "station_id", "left").select(
+        "station_id", "name", "day", "departures", "arrivals",
+        (F.col("arrivals") - F.col("departures")).alias("net"), "bikes_needed")
+
+
 # Result SQL (DuckDB, tables registered as views under their names),
 # stating what each job returns.
 
@@ -159,3 +184,13 @@ TRIPS_AT_STOPTIME_SQL = """
 SELECT *, CAST(date_trunc('month', timezone('UTC', stoptime)) AS DATE) AS stop_month
 FROM bike_trips WHERE stoptime = TIMESTAMPTZ '2023-07-14 08:15:00+00'
 """
+
+STATION_REBALANCING_SQL = """
+WITH e AS (SELECT start_station_id AS station_id, starttime AS t, 1 AS o, 0 AS i FROM bike_trips UNION ALL
+           SELECT end_station_id, stoptime, 0, 1 FROM bike_trips WHERE end_station_id IS NOT NULL),
+d AS (SELECT *, CAST(t AT TIME ZONE 'UTC' AS DATE) AS day FROM e),
+s AS (SELECT *, sum(i - o) OVER (PARTITION BY station_id, day ORDER BY t) AS stock FROM d)
+SELECT s.station_id, any_value(b.name) AS name, s.day, sum(o) AS departures, sum(i) AS arrivals, sum(i - o) AS net,
+       greatest(0, -min(stock)) AS bikes_needed
+FROM s LEFT JOIN bike_stations b USING (station_id) GROUP BY s.station_id, s.day
+"""

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.functions.flights import (completed, day_of_week, flight_status, hhmm_hour,
-                                       is_on_time, raw_names, standardize_flights, threshold_label)
+                                       is_on_time, raw_names, standardize_flights, threshold_label,
+                                       to_number)
 from kestrel.operators.aggregates import (approx_quantiles, describe, kernel_density,
                                           rate_columns, share_by)
 from kestrel.session import fresh_path
@@ -389,6 +390,22 @@ def route_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
                           (F.col("on_time_rate") - prev).alias("rate_change"))
 
 
+CAUSES = {"carrier": "CarrierDelay", "weather": "WeatherDelay", "nas": "NASDelay"}
+
+
+def delay_causes_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per flight month, airline and cause: flights delayed by it, minutes, and its share of the minutes."""
+    df = latest_flights(raw_flights(spark, root), list(CAUSES.values()))
+    late = {cause: F.when(to_number(c) > 0, to_number(c)) for cause, c in CAUSES.items()}
+    sums = df.groupBy(month_of("FlightDate").alias(MONTH_COL), F.col("Reporting_Airline").alias("carrier")).agg(
+        *[F.struct(F.lit(cause).alias("cause"), F.count(m).alias("flights"),
+                   F.coalesce(F.sum(m), F.lit(0.0)).alias("minutes")).alias(cause) for cause, m in late.items()])
+    total = F.col("carrier_.minutes") + F.col("weather.minutes") + F.col("nas.minutes")
+    return (sums.toDF(MONTH_COL, "carrier", "carrier_", "weather", "nas")
+            .select(MONTH_COL, "carrier", total.alias("total"), F.explode(F.array("carrier_", "weather", "nas")).alias("c"))
+            .select(MONTH_COL, "carrier", "c.*", F.try_divide(100 * F.col("c.minutes"), F.col("total")).alias("share_pct")))
+
+
 def trial_load(spark: SparkSession, csv_path: str, table_path: str) -> DataFrame:
     """Load one monthly CSV with detected column types into a scratch table.
 
@@ -563,3 +580,13 @@ SELECT *, on_time_rate - lag(on_time_rate) OVER (PARTITION BY ORIGIN, DEST ORDER
        AS rate_change
 FROM m
 """
+
+DELAY_CAUSES_BY_MONTH_SQL = f"""
+WITH f AS (SELECT CAST(date_trunc('month', FlightDate) AS DATE) AS flight_month, Reporting_Airline AS carrier,
+                  unnest(['carrier', 'weather', 'nas']) AS cause,
+                  unnest([TRY_CAST(CarrierDelay AS DOUBLE), TRY_CAST(WeatherDelay AS DOUBLE),
+                          TRY_CAST(NASDelay AS DOUBLE)]) AS m FROM ({LATEST_FLIGHTS_SQL})),
+g AS (SELECT flight_month, carrier, cause, count(*) FILTER (m > 0) AS flights,
+             coalesce(sum(m) FILTER (m > 0), 0) AS minutes FROM f GROUP BY ALL)
+SELECT *, 100 * minutes / nullif(sum(minutes) OVER (PARTITION BY flight_month, carrier), 0) AS share_pct FROM g
+"""

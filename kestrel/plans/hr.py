@@ -12,11 +12,11 @@ from __future__ import annotations
 import uuid
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.operators.aggregates import (count_by, describe, exact_mean_rounded, histogram,
+from kestrel.operators.aggregates import (attach_total, count_by, describe, exact_mean_rounded, histogram,
                                           share_by, spread_stats, transpose_one_row)
 from kestrel.session import fresh_path
 from kestrel.sources.constrained import append_checked, create_table
@@ -205,6 +205,53 @@ def salaries_append_checked(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(name)
 
 
+def salary_growth_by_department(spark: SparkSession, root: str) -> DataFrame:
+    """Per department, the mean constant yearly rate at which its current members' salaries grew.
+
+    A member's growth leads from the earliest to the latest salary; histories
+    of under 365 days and salaries of 0 or less give none.
+    """
+    pay = F.struct("from_date", "salary")
+    history = read_table(spark, root, "salaries").groupBy("emp_no").agg(
+        F.min(pay).alias("first"), F.max(pay).alias("last"))
+    days = F.date_diff("last.from_date", "first.from_date")
+    rate = F.pow(F.col("last.salary") / F.col("first.salary"), F.lit(365) / days) - 1
+    measured = (days >= 365) & (F.col("first.salary") > 0) & (F.col("last.salary") > 0)
+    growth = history.select("emp_no", F.when(measured, rate).alias("growth"))
+    members = current_rows(read_table(spark, root, "dept_emp")).select("dept_no", "emp_no").distinct()
+    per_department = members.join(growth, "emp_no", "left").groupBy("dept_no").agg(
+        F.count("*").alias("members"), F.count("growth").alias("measured"),
+        (100 * F.avg("growth")).alias("growth_pct"))
+    return (read_table(spark, root, "departments").join(per_department, "dept_no", "left")
+            .select("dept_no", "dept_name", F.coalesce("members", F.lit(0).cast("long")).alias("members"),
+                    F.coalesce("measured", F.lit(0).cast("long")).alias("measured"), "growth_pct"))
+
+
+def department_headcount_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per department and calendar year: who joined, who left, and the headcount on 31 December.
+
+    Memberships become one count of joins and leaves for each department and
+    year; the running sum that gives the headcount has a row for each year only.
+    """
+    members = read_table(spark, root, "dept_emp").distinct()
+    ended = F.when(F.col("to_date") != F.lit(CURRENT), F.year("to_date"))
+    ran = (F.col("to_date") > F.col("from_date")).cast("int")  # others never count as present
+    joins = members.select("dept_no", F.year("from_date").alias("year"), F.lit(1).alias("joined"),
+                           F.lit(0).alias("left_count"), ran.alias("change"))
+    leaves = members.select("dept_no", ended.alias("year"), F.lit(0).alias("joined"),
+                            F.lit(1).alias("left_count"), (-ran).alias("change")).where("year is not null")
+    counts = joins.unionByName(leaves).groupBy("dept_no", "year").agg(
+        *[F.sum(c).alias(c) for c in ("joined", "left_count", "change")])
+    span = members.agg(F.min(F.year("from_date")).alias("low"),
+                       F.max(F.greatest(F.year("from_date"), ended)).alias("high"))
+    years = (attach_total(read_table(spark, root, "departments"), span)
+             .select("dept_no", "dept_name", F.explode(F.sequence("low", "high")).alias("year")))
+    so_far = Window.partitionBy("dept_no").orderBy("year")
+    return (years.join(counts, ["dept_no", "year"], "left").na.fill(0, ["joined", "left_count", "change"])
+            .select("dept_no", "dept_name", "year", "joined", "left_count",
+                    F.sum("change").over(so_far).alias("headcount")))
+
+
 # Result SQL (DuckDB, tables registered as views under their names),
 # stating what each job returns.
 
@@ -325,3 +372,25 @@ FROM j WHERE issue IS NOT NULL
 """
 
 SALARIES_APPEND_CHECKED_SQL = "SELECT DISTINCT * FROM salaries"
+
+SALARY_GROWTH_BY_DEPARTMENT_SQL = """
+WITH h AS (SELECT emp_no, arg_min(salary, from_date) AS a, arg_max(salary, from_date) AS b,
+                  max(from_date) - min(from_date) AS days FROM salaries GROUP BY emp_no),
+g AS (SELECT emp_no, CASE WHEN days >= 365 AND a > 0 AND b > 0
+                          THEN pow(b / a, 365.0 / days) - 1 END AS growth FROM h),
+m AS (SELECT DISTINCT dept_no, emp_no FROM dept_emp WHERE to_date = DATE '9999-01-01')
+SELECT d.dept_no, d.dept_name, count(m.emp_no) AS members, count(growth) AS measured, 100 * avg(growth) AS growth_pct
+FROM departments d LEFT JOIN m USING (dept_no) LEFT JOIN g ON g.emp_no = m.emp_no GROUP BY ALL
+"""
+
+DEPARTMENT_HEADCOUNT_HISTORY_SQL = """
+WITH m AS (SELECT DISTINCT * FROM dept_emp),
+e AS (SELECT year(from_date) AS y FROM m UNION ALL
+      SELECT year(to_date) FROM m WHERE to_date <> DATE '9999-01-01'),
+y AS (SELECT unnest(range((SELECT min(year(from_date)) FROM m), (SELECT max(y) FROM e) + 1)) AS year)
+SELECT d.dept_no, d.dept_name, CAST(y.year AS INTEGER) AS year,
+       count(*) FILTER (year(m.from_date) = y.year) AS joined,
+       count(*) FILTER (year(m.to_date) = y.year AND m.to_date <> DATE '9999-01-01') AS left_count,
+       count(*) FILTER (m.from_date <= make_date(y.year, 12, 31) AND m.to_date > make_date(y.year, 12, 31)) AS headcount
+FROM departments d CROSS JOIN y LEFT JOIN m ON m.dept_no = d.dept_no GROUP BY ALL
+"""

@@ -57,6 +57,9 @@ CASES = [
     (text_models.labelled_text_clean, text_models.LABELLED_TEXT_CLEAN_SQL),
     (text_models.label_class_report, text_models.LABEL_CLASS_REPORT_SQL),
     (embedding_models.class_balance_weights, embedding_models.CLASS_BALANCE_WEIGHTS_SQL),
+    (bikes.station_rebalancing, bikes.STATION_REBALANCING_SQL),
+    (hr.salary_growth_by_department, hr.SALARY_GROWTH_BY_DEPARTMENT_SQL),
+    (hr.department_headcount_history, hr.DEPARTMENT_HEADCOUNT_HISTORY_SQL),
 ]
 
 
@@ -66,3 +69,10 @@ def test_job_matches_sql(spark, job, sql, scale):
     from conftest import data_dir
     root = data_dir(scale)
     assert_same(job(spark, root), root, sql)
+
+
+def test_delay_causes_match_sql(spark):
+    """Not on the odd rows: equal load times leave open which of two flight records counts."""
+    from conftest import data_dir
+    root = data_dir("sf0.01")
+    assert_same(flights.delay_causes_by_month(spark, root), root, flights.DELAY_CAUSES_BY_MONTH_SQL)
