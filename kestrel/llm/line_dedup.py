@@ -1,9 +1,10 @@
 """Removal of passages that documents share, by aligning pairs of documents.
 
-The earliest document that has a line owns it. A later document is compared
-with the owners of its shared lines, if those lines stand in runs long enough
-to matter, so a line in very many documents leads all of them to one partner
-and not to each other. Each pair is aligned line by line with patience diff:
+A run is a stretch of lines that just reaches ``LEAST_WORDS`` words, and the
+earliest document that has it owns it. A later document is compared with the
+owners of its runs, so a passage in very many documents leads all of them to one
+partner and not to each other. Every line of a shared passage is in a run inside
+it, so none is passed over. Each pair is aligned line by line with patience diff:
 lines that are unique on both sides and in the same order are fixed first, the
 stretches between them follow. Common blocks of at least ``LEAST_WORDS`` words
 are deleted from the later document; the earliest copy always stays.
@@ -45,6 +46,20 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "print", "lines", "places", "sizes"])
 
 
+def runs(lines: np.ndarray, sizes: np.ndarray, least: int) -> list[tuple[int, int, bytes]]:
+    """Start, end and content of the shortest runs of ``least`` words from and up to each line.
+
+    Together, those inside a passage of ``least`` words or more cover all its lines.
+    """
+    total = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    ends = np.searchsorted(total, total + least)
+    starts = np.searchsorted(total, total - least, "right") - 1
+    places = {(i, j) for i, j in enumerate(ends.tolist()) if j < len(total)}
+    places.update((i, j) for j, i in enumerate(starts.tolist()) if i >= 0)
+    data = np.asarray(lines, np.int64).tobytes()
+    return [(i, j, data[8 * i:8 * j]) for i, j in sorted(places)]
+
+
 def aligned(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     """Pairs of positions of common lines by patience diff, in order."""
     pairs, open_parts = [], [(0, len(a), 0, len(b))]
@@ -112,26 +127,16 @@ def common_blocks(earlier: list[int], later: list[int], sizes: list[int], least:
         left = [p for p in left if p not in gone]
 
 
-def _partners(least: int) -> Callable:
-    """Owners of shared lines that stand in runs of enough words, for each document."""
+def _runs(least: int) -> Callable:
+    """Hashes of the runs of each document."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names = ("class", "shared")
-            out: dict[str, list] = {"class": [], "owner": []}
-            for row, shared in zip(*(batch.column(c).to_pylist() for c in names), strict=True):
-                run: list[dict] = []
-                owners: set = set()
-                for line in [*sorted(shared, key=lambda x: x["at"]), None]:
-                    if run and (line is None or line["at"] != run[-1]["at"] + 1):
-                        if sum(x["size"] for x in run) >= least:
-                            owners.update(x["owner"] for x in run)
-                        run = []
-                    run.append(line)
-                owners.discard(row)
-                out["class"] += [row] * len(owners)
-                out["owner"] += sorted(owners)
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-                ("class", batch.schema.field("class").type), ("owner", batch.schema.field("class").type)]))
+            found = [np.unique(hashed([run for _, _, run in runs(lines.values.to_numpy(), sizes.values.to_numpy(), least)]))
+                     for lines, sizes in zip(batch.column("lines"), batch.column("sizes"), strict=True)]
+            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            flat = np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("class"), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], ["class", "runs"])
     return find
 
 
@@ -163,15 +168,13 @@ def without_shared_passages(docs: DataFrame, id_col: str, text_col: str, least_w
                     .mapInArrow(_lines, schema), "document-lines")
     first = listed.groupBy("doc_id").agg(F.min("print").alias("print"))
     listed = listed.join(first, ["doc_id", "print"], "left_semi").dropDuplicates(["doc_id"])
-    exploded = listed.select("doc_id", F.posexplode(F.arrays_zip("lines", "sizes")).alias("at", "line")).select(
-        "doc_id", "at", F.col("line.lines").alias("line"), F.col("line.sizes").alias("size"))
-    owners = (exploded.groupBy("line").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("latest"))
-              .where("owner <> latest").select("line", "owner"))
-    shared = (exploded.join(owners, "line").groupBy(F.col("doc_id").alias("class"))
-              .agg(F.collect_list(F.struct("at", "size", "owner")).alias("shared"))
-              .where(F.aggregate("shared", F.lit(0), lambda n, x: n + x["size"]) >= least_words))
-    pairs = stored(shared.mapInArrow(_partners(least_words), f"class {kind}, owner {kind}"), "line-partners")
     later = listed.select(F.col("doc_id").alias("class"), "lines", "places", "sizes")
+    found = (later.where(F.aggregate("sizes", F.lit(0), lambda n, size: n + size) >= least_words)
+             .select("class", "lines", "sizes").mapInArrow(_runs(least_words), f"class {kind}, runs array<bigint>")
+             .select("class", F.explode("runs").alias("run")))
+    owners = (found.groupBy("run").agg(F.min("class").alias("owner"), F.max("class").alias("latest"))
+              .where("owner <> latest").select("run", "owner"))
+    pairs = stored(found.join(owners, "run").where("class <> owner").select("class", "owner").distinct(), "line-partners")
     earlier = listed.select(F.col("doc_id").alias("owner"), F.col("lines").alias("earlier"))
     gone = (pairs.join(later, "class").join(earlier, "owner").select("class", "earlier", "lines", "places", "sizes")
             .mapInArrow(_cut(least_words), f"class {kind}, gone array<int>").where(F.size("gone") > 0)

@@ -121,6 +121,14 @@ def test_shared_passages_stay_in_the_earliest_document_only(spark):
     assert got == {0: texts[0], 1: f"{short}\nsecond\nend", 2: texts[2], 3: None, 4: "", 5: ""}
 
 
+def test_passages_go_whose_lines_stand_alone_in_earlier_documents(spark):
+    one, two = " ".join(prose(1, 30)), " ".join(prose(2, 30))
+    texts = {1: f"{one}\na", 2: f"{two}\nb", 5: f"c\n{one}\n{two}\nd", 9: f"e\n{one}\n{two}\nf"}
+    got = {r.doc_id: r.text for r in without_shared_passages(
+        spark.createDataFrame(list(texts.items()), "doc_id long, text string"), "doc_id", "text").collect()}
+    assert got == texts | {9: "e\nf"}
+
+
 def test_moved_blocks_are_all_removed():
     a, b = list(range(10)), list(range(20, 30))
     assert line_dedup.common_blocks(a + b, b + [99] + a, [6] * 21, 50) == [*range(10), *range(11, 21)]
