@@ -6,7 +6,8 @@ owners of its runs, so a passage in very many documents leads all of them to one
 partner and not to each other. Every line of a shared passage is in a run inside
 it, so none is passed over. Each pair is aligned line by line with patience diff:
 lines that are unique on both sides and in the same order are fixed first, the
-stretches between them follow. Common blocks of at least ``LEAST_WORDS`` words
+stretches between them follow, and runs that are common but have no place in an
+alignment come last. Common blocks of at least ``LEAST_WORDS`` words
 are deleted from the later document; the earliest copy always stays.
 """
 
@@ -102,7 +103,8 @@ def common_blocks(earlier: list[int], later: list[int], sizes: list[int], least:
 
     Blocks that changed their order do not fit one alignment. So lines that have
     been aligned, in blocks long or short, are set aside and the rest is aligned
-    again until nothing more is common.
+    again until nothing more is common. Passages that one side repeats may have no
+    unique line to align, or be split by another block; their runs show them.
     """
     removed: list[int] = []
     left = list(range(len(later)))
@@ -122,11 +124,20 @@ def common_blocks(earlier: list[int], later: list[int], sizes: list[int], least:
             previous = (i, j)
         removed += found
         if not pairs:
-            return sorted(removed)
+            return sorted({*removed, *_common_runs(earlier, later, sizes, least, set(removed))})
         gone = {left[j] for _, j in pairs}
         left = [p for p in left if p not in gone]
 
 
+def _common_runs(earlier: list[int], later: list[int], sizes: list[int], least: int, done: set[int]) -> set[int]:
+    """Positions in ``later`` of runs that ``earlier`` has too; none if all common lines are ``done``."""
+    if {line for p, line in enumerate(later) if p not in done}.isdisjoint(earlier):
+        return set()
+    size = dict(zip(later, sizes, strict=True))
+    known = {run for _, _, run in runs(earlier, [size.get(line, least) for line in earlier], least)}
+    return {p for i, j, run in runs(later, sizes, least) if run in known for p in range(i, j)}
+
+
 def _runs(least: int) -> Callable:
     """Hashes of the runs of each document."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

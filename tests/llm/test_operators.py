@@ -134,6 +134,24 @@ def test_moved_blocks_are_all_removed():
     assert line_dedup.common_blocks(a + b, b + [99] + a, [6] * 21, 50) == [*range(10), *range(11, 21)]
 
 
+def test_repeated_passages_are_removed():
+    once, twice = [7, 100, 101, 8], [1, 100, 101, 2, 100, 101, 3]
+    assert line_dedup.common_blocks(twice, once, [5, 30, 30, 5], 50) == [1, 2]
+    assert line_dedup.common_blocks(once, twice, [5, 30, 30, 5, 30, 30, 5], 50) == [1, 2, 4, 5]
+
+
+def test_common_blocks_equal_a_search_over_all_stretches():
+    rng = random.Random(5)
+    for _ in range(2000):
+        size = [rng.randint(1, 40) for _ in range(5)]
+        a, b = (rng.choices(range(5), k=rng.randint(0, 9)) for _ in range(2))
+        sizes = [size[line] for line in b]
+        parts = {tuple(a[i:j]) for i in range(len(a)) for j in range(i + 1, len(a) + 1)}
+        want = {p for i in range(len(b)) for j in range(i + 1, len(b) + 1)
+                if tuple(b[i:j]) in parts and sum(sizes[i:j]) >= 50 for p in range(i, j)}
+        assert line_dedup.common_blocks(a, b, sizes, 50) == sorted(want)
+
+
 def test_roles_are_repaired_at_least_cost():
     roles = lambda turns: [r["role"] for r in chat.repair([(t, t) for t in turns])]
     assert roles(["user", "assistant"]) == ["user", "assistant"]
