@@ -5,7 +5,10 @@ and beginnings of words, that occur in toxic documents far more often than in
 clean ones mark the tokens of toxic documents. On those tokens a two-state
 field (clean, toxic) learns how much each kind of evidence counts and how
 states follow each other. Beginnings carry the evidence over to forms of a word
-that training never met.
+that training never met. How well evidence is supported is a feature too. The
+field learns what each is worth, and how much support evidence needs at least, on
+a fifth of the labelled texts whose own words were no evidence; then the words of
+all labelled texts count.
 
 Forward-backward gives every token's probability of being toxic. A document's
 score is the chance that one of its suspect tokens is, and runs of tokens with
@@ -25,15 +28,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.common import read_table, slices
+from kestrel.llm.common import read_table, slices, stored
 
 TRAINING_DOCS = 20_000   # labelled documents that the field learns from, at most
 TRAINING_WINDOWS = 6_000
 REACH = 10               # tokens on each side of a suspect token in training
 LEAST_ODDS = 4.0         # log-odds of evidence that counts
-LEAST_SUPPORT = 16.0     # log-likelihood ratio against chance; about 1 in 10 million
+SUPPORTS = (4.0, 6.0, 8.0, 12.0, 16.0)  # log-likelihood ratios against chance to choose the least from
 MOST_EVIDENCE = 200_000  # strongest words and beginnings that are kept
 BEGINNINGS = (6, 5, 4)   # characters
+FEATURES = 3 + 2 * len(BEGINNINGS)  # a constant, and two for the word and each beginning
+TRIAL = 5                # one in so many labelled texts tries out the evidence of the others
 STEPS, RATE, DECAY = 400, 0.3, 1e-3
 LONGEST_GAP = 64         # after so many tokens without evidence the field has forgotten
 SLICE_BYTES = 8 << 20
@@ -47,27 +52,26 @@ def _evidence_of(word: str) -> list[str]:
 
 
 def _count_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = {0: Counter(), 1: Counter()}
+    """Toxic and clean texts with each piece of evidence, and how many of them are for trial."""
+    counts = {(toxic, trial): Counter() for toxic in (1, 0) for trial in (False, True)}
     for batch in batches:
-        for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
-            counts[toxic].update({e for w in set(TOKEN.findall((text or "").lower())) for e in _evidence_of(w)})
-    both = list(counts[1])  # what no toxic document has is no evidence
-    for start in range(0, len(both), 50_000):
-        part = both[start:start + 50_000]
-        yield pa.RecordBatch.from_pydict({"evidence": part, "toxic": [counts[1][e] for e in part],
-                                          "clean": [counts[0][e] for e in part]})
-    rest = [e for e in counts[0] if e not in counts[1]]
-    for start in range(0, len(rest), 50_000):
-        part = rest[start:start + 50_000]
-        yield pa.RecordBatch.from_pydict({"evidence": part, "toxic": [0] * len(part),
-                                          "clean": [counts[0][e] for e in part]})
+        for text, *kind in zip(*(batch.column(c).to_pylist() for c in ("text", "toxic", "trial")), strict=True):
+            counts[tuple(kind)].update({e for w in set(TOKEN.findall((text or "").lower())) for e in _evidence_of(w)})
+    every = list(set().union(*counts.values()))
+    for start in range(0, len(every), 50_000):
+        part = every[start:start + 50_000]
+        number = lambda toxic, trial: np.array([counts[toxic, trial][e] for e in part])
+        tried = [number(1, True), number(0, True)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(part), pa.array(number(1, False) + tried[0]), pa.array(number(0, False) + tried[1]), *map(pa.array, tried)],
+            ["evidence", "toxic", "clean", "trial_toxic", "trial_clean"])
 
 
 class Field:
-    """A trained field: evidence weights, emission weights and transitions."""
+    """A trained field: log-odds and support of evidence, emission weights and transitions."""
 
-    def __init__(self, odds: dict[str, float], weights: np.ndarray, moves: np.ndarray) -> None:
-        self.odds, self.weights, self.moves = odds, weights, moves
+    def __init__(self, evidence: dict[str, tuple[float, float]], weights: np.ndarray, moves: np.ndarray) -> None:
+        self.evidence, self.weights, self.moves = evidence, weights, moves
         step = np.exp(moves) * np.exp([0.0, weights[0]])
         self.gaps = [np.eye(2)]
         for _ in range(LONGEST_GAP):
@@ -76,8 +80,13 @@ class Field:
         self.known: dict[str, float] = {}
 
     def features(self, word: str) -> list[float]:
-        return [self.odds.get(e, 0.0) for e in _evidence_of(word)] + [0.0] * (
-            len(BEGINNINGS) - sum(len(word) >= n for n in BEGINNINGS))
+        """Log-odds and log support of the word and of each of its beginnings."""
+        found = [self.evidence.get(e, (0.0, 0.0)) for e in _evidence_of(word)]
+        return [x for odds, support in found for x in (odds, log(1 + support))] + [0.0] * (FEATURES - 1 - 2 * len(found))
+
+    def supported(self, least: float) -> Field:
+        """The same field with only the evidence of at least this support."""
+        return Field({e: x for e, x in self.evidence.items() if x[1] >= least}, self.weights, self.moves)
 
     def emission(self, word: str) -> float:
         """Log-odds of the toxic state that the word itself brings; 0 without evidence."""
@@ -170,27 +179,57 @@ def train_field(x: np.ndarray, y: np.ndarray, used: np.ndarray) -> tuple[np.ndar
     return weights, moves
 
 
+def _strength(toxic: Column, clean: Column, bad: int, fine: int) -> Column:
+    """Log-odds of evidence and its support, the log-likelihood ratio against chance; null if too weak."""
+    odds = F.log((toxic + 0.5) / bad) - F.log((clean + 0.5) / fine)
+    seen = F.greatest(toxic + clean, F.lit(1))
+    support = (F.when(toxic > 0, toxic * F.log(toxic / seen * (bad + fine) / bad)).otherwise(0.0)
+               + F.when(clean > 0, clean * F.log(clean / seen * (bad + fine) / fine)).otherwise(0.0))
+    return F.when((odds >= LEAST_ODDS) & (support >= SUPPORTS[0]), F.struct(odds.alias("odds"), support.alias("support")))
+
+
 def fit_field(labelled: DataFrame) -> Field:
     """Learn from rows (text, toxic 0 or 1); without toxic rows nothing is ever toxic."""
-    totals = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    bad, fine = totals.get(1, 0) + 1, totals.get(0, 0) + 1
-    odds = F.log((F.col("toxic") + 0.5) / bad) - F.log((F.col("clean") + 0.5) / fine)
-    seen = F.col("toxic") + F.col("clean")
-    support = (F.col("toxic") * F.log(F.col("toxic") / seen * (bad + fine) / bad)
-               + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / seen * (bad + fine) / fine)).otherwise(0.0))
-    found = (labelled.mapInArrow(_count_evidence, "evidence string, toxic long, clean long")
-             .groupBy("evidence").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-             .where("toxic > 0").withColumn("odds", odds)
-             .where((F.col("odds") >= LEAST_ODDS) & (support >= LEAST_SUPPORT))
-             .orderBy(F.desc("odds"), "evidence").limit(MOST_EVIDENCE).collect())
-    field = Field({r["evidence"]: r["odds"] for r in found}, np.zeros(2 + len(BEGINNINGS)), np.zeros((2, 2)))
-    rows = labelled.mapInArrow(_windows(field), "x binary, y binary").limit(TRAINING_WINDOWS).collect()
+    labelled = stored(labelled.select("text", "toxic", (F.pmod(F.xxhash64("text"), F.lit(TRIAL)) == 0).alias("trial")),
+                      "labelled-texts")
+    totals = Counter({(r["toxic"], r["trial"]): r["count"] for r in labelled.groupBy("toxic", "trial").count().collect()})
+    bad, fine = totals[1, False] + 1, totals[0, False] + 1
+    toxic, clean, trial_toxic, trial_clean = map(F.col, ("toxic", "clean", "trial_toxic", "trial_clean"))
+    found = (labelled.mapInArrow(_count_evidence, "evidence string, toxic long, clean long, trial_toxic long, trial_clean long")
+             .groupBy("evidence").agg(*[F.sum(c).alias(c) for c in ("toxic", "clean", "trial_toxic", "trial_clean")])
+             .where("toxic > 0")
+             .select("evidence", _strength(toxic, clean, bad + totals[1, True], fine + totals[0, True]).alias("all"),
+                     _strength(toxic - trial_toxic, clean - trial_clean, bad, fine).alias("some"))
+             .where("all is not null or some is not null")
+             .orderBy(F.desc(F.greatest("all.support", "some.support")), "evidence").limit(MOST_EVIDENCE).collect())
+    evidence = lambda part: {r["evidence"]: tuple(r[part]) for r in found if r[part]}
+    field = Field(evidence("some"), np.zeros(FEATURES), np.zeros((2, 2)))
+    rows = (labelled.where("trial").mapInArrow(_windows(field), "x binary, y binary")
+            .limit(TRAINING_WINDOWS).collect())
     if not rows:
         return field
-    width, size = 2 * REACH + 1, 2 + len(BEGINNINGS)
-    x = np.stack([np.frombuffer(r["x"], np.float64).reshape(width, size) for r in rows])
+    x = np.stack([np.frombuffer(r["x"], np.float64).reshape(2 * REACH + 1, FEATURES) for r in rows])
     y = np.stack([np.frombuffer(r["y"], np.int64) for r in rows])
-    return Field(field.odds, *train_field(x, np.maximum(y, 0), y >= 0))
+    field = Field(field.evidence, *train_field(x, np.maximum(y, 0), y >= 0))
+    marked = Counter({(r["least"], r["toxic"]): r["n"] for r in labelled.where("trial").mapInArrow(
+        _trial(field), "least double, toxic int, n long").groupBy("least", "toxic").agg(F.sum("n").alias("n")).collect()})
+    # the greatest F1 score, and of equal ones the strictest
+    best = max(SUPPORTS, key=lambda s: (marked[s, 1] / (marked[s, 1] + marked[s, 0] + totals[1, True] or 1), s))
+    return Field(evidence("all"), field.weights, field.moves).supported(best)
+
+
+def _trial(field: Field) -> Callable:
+    """How many texts of each label are marked as toxic, for each least support."""
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fields = {least: field.supported(least) for least in SUPPORTS}
+        for batch in batches:
+            marked = Counter((least, toxic) for text, toxic in zip(
+                batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True)
+                for least, strict in fields.items() if strict.tag(text or "")[0] >= 0.5)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([k for k, _ in marked], pa.float64()), pa.array([t for _, t in marked], pa.int32()),
+                 pa.array(list(marked.values()), pa.int64())], ["least", "toxic", "n"])
+    return judge
 
 
 def _windows(field: Field) -> Callable:
@@ -204,10 +243,10 @@ def _windows(field: Field) -> Callable:
                 middles = [REACH, *[i for i, w in enumerate(words) if w in found][:2]]
                 for middle in middles if words else []:
                     part = words[max(middle - REACH, 0):middle + REACH + 1]
-                    x = np.zeros((2 * REACH + 1, 2 + len(BEGINNINGS)))
+                    x = np.zeros((2 * REACH + 1, FEATURES))
                     y = np.full(2 * REACH + 1, -1)
                     for i, word in enumerate(part):
-                        x[i] = [1.0, *found.get(word, [0.0] * (1 + len(BEGINNINGS)))]
+                        x[i] = [1.0, *found.get(word, [0.0] * (FEATURES - 1))]
                         y[i] = toxic and word in found
                     rows["x"].append(x.tobytes())
                     rows["y"].append(y.tobytes())

@@ -102,6 +102,18 @@ def test_toxic_words_are_found_in_unseen_texts(spark):
     assert [(s.start, s.end) for s in got[1].spans] == [(5, 14)]
 
 
+def test_rare_toxic_words_count_if_they_prove_right(spark):
+    """Each of the made-up words is in 7 toxic texts only."""
+    rare = ["zo" + a + b + "rk" for a in "bcdfg" for b in "aeiou"]
+    bad = [(" ".join([*prose(i, 20), rare[i % 25], *prose(i + 500, 20)]), 1) for i in range(175)]
+    fine = [(" ".join(prose(1000 + i, 40)), 0) for i in range(1000)]
+    field = fit_field(spark.createDataFrame(bad + fine, "text string, toxic int"))
+    new = [(i, " ".join([*prose(3000 + i, 20), word])) for i, word in enumerate(rare)]
+    new += [(100 + i, " ".join(prose(4000 + i, 40))) for i in range(50)]
+    got = toxic_scores(spark.createDataFrame(new, "id long, text string"), field, "text").where("predicted = 1").collect()
+    assert {r.id for r in got} == set(range(25))
+
+
 def test_benchmark_passages_are_found_in_any_case(spark):
     item, short = prose(1, 30), ["too", "short"]
     edited = [*item[:-1], "other"]
