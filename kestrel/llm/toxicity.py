@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from kestrel.llm.common import read_table, slices, stored
 
 TRAINING_DOCS = 20_000   # labelled documents that the field learns from, at most
-TRAINING_WINDOWS = 6_000
+TRAINING_WINDOWS = 6_000  # stretches of text that the field's weights are fitted to, at most
 REACH = 10               # tokens on each side of a suspect token in training
 LEAST_ODDS = 4.0         # log-odds of evidence that counts
 SUPPORTS = (4.0, 6.0, 8.0, 12.0, 16.0)  # log-likelihood ratios against chance to choose the least from
@@ -188,8 +188,13 @@ def _strength(toxic: Column, clean: Column, bad: int, fine: int) -> Column:
     return F.when((odds >= LEAST_ODDS) & (support >= SUPPORTS[0]), F.struct(odds.alias("odds"), support.alias("support")))
 
 
-def fit_field(labelled: DataFrame) -> Field:
-    """Learn from rows (text, toxic 0 or 1); without toxic rows nothing is ever toxic."""
+def fit_field(labelled: DataFrame, most_windows: int = TRAINING_WINDOWS) -> Field:
+    """Learn from rows (text, toxic 0 or 1); without toxic rows nothing is ever toxic.
+
+    The weights are fitted to ``most_windows`` windows at most, which bounds time and
+    memory: the start of a text and the surroundings of its first two suspect words,
+    text by text in the order of their hashes. Evidence is counted in all texts.
+    """
     labelled = stored(labelled.select("text", "toxic", (F.pmod(F.xxhash64("text"), F.lit(TRIAL)) == 0).alias("trial")),
                       "labelled-texts")
     totals = Counter({(r["toxic"], r["trial"]): r["count"] for r in labelled.groupBy("toxic", "trial").count().collect()})
@@ -204,8 +209,9 @@ def fit_field(labelled: DataFrame) -> Field:
              .orderBy(F.desc(F.greatest("all.support", "some.support")), "evidence").limit(MOST_EVIDENCE).collect())
     evidence = lambda part: {r["evidence"]: tuple(r[part]) for r in found if r[part]}
     field = Field(evidence("some"), np.zeros(FEATURES), np.zeros((2, 2)))
-    rows = (labelled.where("trial").mapInArrow(_windows(field), "x binary, y binary")
-            .limit(TRAINING_WINDOWS).collect())
+    rows = (labelled.where("trial").withColumn("mark", F.xxhash64("text"))
+            .mapInArrow(_windows(field), "mark long, number int, x binary, y binary")
+            .orderBy("mark", "number").limit(most_windows).collect())
     if not rows:
         return field
     x = np.stack([np.frombuffer(r["x"], np.float64).reshape(2 * REACH + 1, FEATURES) for r in rows])
@@ -236,21 +242,24 @@ def _windows(field: Field) -> Callable:
     """Training windows around suspect tokens, and one from the start of each text."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = {"x": [], "y": []}
-            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
+            rows = {"mark": [], "number": [], "x": [], "y": []}
+            for text, toxic, mark in zip(*(batch.column(c).to_pylist() for c in ("text", "toxic", "mark")), strict=True):
                 words = TOKEN.findall((text or "").lower())
                 found = {w: x for w in set(words) if any(x := field.features(w))}
                 middles = [REACH, *[i for i, w in enumerate(words) if w in found][:2]]
-                for middle in middles if words else []:
+                for number, middle in enumerate(middles if words else []):
                     part = words[max(middle - REACH, 0):middle + REACH + 1]
                     x = np.zeros((2 * REACH + 1, FEATURES))
                     y = np.full(2 * REACH + 1, -1)
                     for i, word in enumerate(part):
                         x[i] = [1.0, *found.get(word, [0.0] * (FEATURES - 1))]
                         y[i] = toxic and word in found
+                    rows["mark"].append(mark)
+                    rows["number"].append(number)
                     rows["x"].append(x.tobytes())
                     rows["y"].append(y.tobytes())
-            yield pa.RecordBatch.from_pydict(rows, schema=pa.schema([("x", pa.binary()), ("y", pa.binary())]))
+            yield pa.RecordBatch.from_pydict(rows, schema=pa.schema([
+                ("mark", pa.int64()), ("number", pa.int32()), ("x", pa.binary()), ("y", pa.binary())]))
     return cut
 
 

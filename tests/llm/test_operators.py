@@ -114,6 +114,13 @@ def test_rare_toxic_words_count_if_they_prove_right(spark):
     assert {r.id for r in got} == set(range(25))
 
 
+def test_toxicity_training_does_not_depend_on_the_order_of_rows(spark):
+    bad = [(" ".join([*prose(i, 20), "zorkish"]), 1) for i in range(60)]
+    rows = [*bad, *((" ".join(prose(1000 + i, 40)), 0) for i in range(300))]
+    one, other = (fit_field(spark.createDataFrame(r, "text string, toxic int").coalesce(1), 30) for r in (rows, rows[::-1]))
+    assert one.weights.any() and one.weights.tolist() == other.weights.tolist() and one.evidence == other.evidence
+
+
 def test_benchmark_passages_are_found_in_any_case(spark):
     item, short = prose(1, 30), ["too", "short"]
     edited = [*item[:-1], "other"]
