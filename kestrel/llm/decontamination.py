@@ -7,10 +7,12 @@ window starts; all other windows are passed over without loss. Windows with
 the same words, such as copies of one passage, are handled once.
 
 Windows and items get 64-bit SimHash fingerprints of their weighted shingles.
-Fingerprints that differ in up to 15 bits agree, in at least one of eight
-blocks of eight bits, on all bits but one at most. So the index holds every
-block of every item with each single bit flipped, and an equi-join finds all
-fingerprints within that radius. The candidates' similarity is then computed
+Fingerprints that differ in up to 23 bits agree, in at least one of eight
+blocks of eight bits, on all bits but two at most. So the index holds every
+block of every item with up to two bits flipped, and an equi-join finds all
+fingerprints within that radius. At the least similarity, 10 bits differ on
+average, and more than 23 in about one pair of 100,000, which is then missed;
+closer pairs are safer still. The candidates' similarity is then computed
 from their full shingle sets: the weight of the common shingles over that of
 all, a shingle weighing as much as its words are long.
 
@@ -30,7 +32,8 @@ from kestrel.llm.common import lower_ascii, read_table, stored, words
 WIDTH = 5               # words in a shingle
 PERCENT = 80            # least similarity
 BITS, BLOCK = 64, 8     # of a fingerprint, and of one block
-RADIUS = 2 * (BITS // BLOCK) - 1
+FLIPS = [value for value in range(1 << BLOCK) if value.bit_count() <= 2]  # of one block
+RADIUS = 3 * (BITS // BLOCK) - 1
 MOST_BROADCAST = 2_000_000  # benchmark shingles of 16 bytes; more are taken in several lots
 
 
@@ -106,7 +109,7 @@ def contaminated(docs: DataFrame, items: DataFrame, percent: int = PERCENT) -> D
     contents = found.groupBy("content", "length").agg(F.first("shingles").alias("shingles"), F.first("weights").alias("weights"))
     contents = stored(contents, "window-contents")
     windows = _blocks(_fingerprints(contents, "content"), [0])
-    index = _blocks(_fingerprints(bench, "item_id"), [0, *(1 << b for b in range(BLOCK))]).withColumnRenamed("print", "other")
+    index = _blocks(_fingerprints(bench, "item_id"), FLIPS).withColumnRenamed("print", "other")
     near = (windows.join(index, ["length", "block", "value"])
             .where(F.bit_count(F.col("print").bitwiseXOR(F.col("other"))) <= RADIUS)
             .select("content", "item_id").distinct())

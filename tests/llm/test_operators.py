@@ -132,6 +132,22 @@ def test_benchmark_passages_are_found_in_any_case(spark):
     assert set(got) == {0, 1} and got[0].similarity == 1.0 and got[0].start_word == 50 and got[1].item_id == 7
 
 
+def test_edited_benchmark_passages_are_found_down_to_the_least_similarity(spark):
+    def weights(text):
+        return {tuple(text[i:i + 5]): sum(map(len, text[i:i + 5])) for i in range(len(text) - 4)}
+
+    items = {i: prose(i, 50) for i in range(400)}
+    edited = {i: [*item[:25], "other", *item[26:]] for i, item in items.items()}
+    want = set()
+    for i, item in items.items():
+        a, b = weights(item), weights(edited[i])
+        if 100 * sum(a[s] for s in a.keys() & b) >= 80 * sum((a | b).values()):
+            want.add((i, i))
+    docs, bench = (spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], f"{key} long, text string")
+                   for key, texts in (("doc_id", edited), ("item_id", items)))
+    assert len(want) > 100 and {(r.doc_id, r.item_id) for r in contaminated(docs, bench).collect()} == want
+
+
 def test_shared_passages_stay_in_the_earliest_document_only(spark):
     passage, short = " ".join(prose(1, 55)), "all rights reserved"
     texts = [f"first\n{passage}\n{short}", f"{short}\nsecond\n{passage}\nend", f"third\n{short}", None, "", passage]
