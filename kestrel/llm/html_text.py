@@ -33,6 +33,16 @@ ASIDE = frozenset("nav footer aside form script style noscript template head tit
                   "textarea svg iframe object canvas audio video".split())
 # elements that divide a page into parts
 PARTS = frozenset("article main section div body".split())
+# elements of an article whose id names their subject
+TITLED = frozenset("section h1 h2 h3 h4 h5 h6".split())
+# elements that end an open paragraph, and those that hide it from them
+BLOCKS = frozenset("address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure "
+                   "footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary "
+                   "table ul".split())
+SCOPES = frozenset("button caption object table td template th".split())
+# items that end an open one of the same list
+ITEMS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd")}
+LISTS = SCOPES | frozenset("dl menu ol ul".split())
 # class, id and role words of the same kinds of element
 MARKED = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies "
@@ -60,19 +70,33 @@ class _Lines(HTMLParser):
             self.lines.append((part, text, self.tags, marked))
             self.tags = 0
 
+    def end_open(self, tags: tuple[str, ...], scopes: frozenset[str]) -> None:
+        """Close the innermost of these elements, whose end tag may be left out."""
+        for at in range(len(self.open) - 1, -1, -1):
+            if self.open[at][0] in tags:
+                del self.open[at:]
+                return
+            if self.open[at][0] in scopes:
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE:
             if tag in ("br", "td", "th"):
                 self.text.append(" ")
         else:
             self.end_line()
+        if tag in ITEMS:
+            self.end_open(ITEMS[tag], LISTS)
+        if tag in BLOCKS:
+            self.end_open(("p",), SCOPES)
         self.tags += 1
         if tag in VOID:
             return
         _, marked, part = self.open[-1] if self.open else ("", False, 0)
         within = any(name == "article" for name, _, _ in self.open)
         if not marked:
-            names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
+            telling = ("class", "role") if within and tag in TITLED else ("class", "id", "role")
+            names = " ".join(v or "" for k, v in attrs if k in telling).lower()
             marked = (tag in ASIDE or tag == "header" and not within
                       or tag not in ("html", "body", "article", "main", "header")
                       and not MARKED.isdisjoint(re.split("[^a-z]+", names)))

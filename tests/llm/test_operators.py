@@ -204,6 +204,13 @@ def test_main_text_leaves_out_marked_parts():
     assert html_text.main_text("") == html_text.main_text("<nav>menu</nav>") == ""
 
 
+def test_main_text_keeps_titled_sections_and_what_follows_open_paragraphs():
+    long = " ".join(["word"] * 40)
+    page = (f'<body><article><p>{long}</p><h2 id="related-work">Related work</h2><section id="search-methods"><p>{long}</p>'
+            f'</section><p class="notice">Hidden<p>{long}<ul><li class="share">Hidden<li>Item</ul></article></body>')
+    assert html_text.main_text(page) == "\n\n".join([long, "Related work", long, long, "Item"])
+
+
 def test_token_counts_and_pieces_equal_the_libraries(docs):
     import sentencepiece
     from tokenizers import Tokenizer
