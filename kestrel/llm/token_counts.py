@@ -59,7 +59,8 @@ def _counter(definition: str, whole: frozenset[str], limit: int) -> Callable:
                 for start in range(0, len(new), 4096):
                     words = new[start:start + 4096]
                     lowered = [w.lower() if w.isascii() else w for w in words]
-                    merge = [w for w in lowered if w not in whole]
+                    # as written, for special strings are only special in their own case
+                    merge = [w for w, low in zip(words, lowered, strict=True) if low not in whole]
                     sizes = iter([len(e.ids) for e in tokenizer.encode_batch_fast(merge, add_special_tokens=False)])
                     known.update((w, 1 if low in whole else next(sizes)) for w, low in zip(words, lowered, strict=True))
                 counts = [sum(map(known.__getitem__, t.split())) if t.isascii() and not _SEPARATORS.search(t)

@@ -225,6 +225,16 @@ def test_token_counts_and_pieces_equal_the_libraries(docs):
         assert row.pieces == model.encode(texts[row.doc_id]) and row.decoded == texts[row.doc_id]
 
 
+def test_special_strings_count_in_their_own_case_only(spark):
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["a <|endoftext|> b", "a <|ENDOFTEXT|> b", "A<|EndOfText|>B Word"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = {i: len(Tokenizer.from_file(file).encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
+    assert {r.doc_id: r.n_tokens for r in token_counts(docs, "doc_id", "text", file).collect()} == want
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none, file = docs.limit(0), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     items = spark.createDataFrame([], "item_id long, text string")
