@@ -12,7 +12,8 @@ that hold the upper cluster are content, with their short lines too.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import numpy as np
@@ -24,6 +25,7 @@ from kestrel.llm.common import read_table, slices
 
 SMOOTHING = 1.0  # standard deviation of the Gaussian, in lines
 SLICE_BYTES = 8 << 20
+TAG_START = re.compile("<[A-Za-z/!?]")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp "
@@ -39,6 +41,7 @@ TITLED = frozenset("section h1 h2 h3 h4 h5 h6".split())
 BLOCKS = frozenset("address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure "
                    "footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary "
                    "table ul".split())
+BLOCK = "#block"  # stands for every element that is not inline
 SCOPES = frozenset("button caption object table td template th".split())
 # items that end an open one of the same list
 ITEMS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd")}
@@ -52,15 +55,30 @@ MARKED = frozenset(
 
 
 class _Lines(HTMLParser):
-    """Collects (part, text, tags, marked) for each block of text, in page order."""
+    """Collects (part, text, tags, marked) for each block of text, in page order.
+
+    Where the open elements of each name stand is kept at hand, so that no tag has
+    to search them and time grows in line with the page.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[int, str, int, bool]] = []
         self.open: list[tuple[str, bool, int]] = []  # element, marked, part
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # in ``open``, by element
         self.text: list[str] = []
         self.tags = 0
         self.parts = 0
+        self.endless = False  # no comment ends in the rest of the page
+
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        end = -1 if self.endless else super().parse_comment(i, report)
+        self.endless = end < 0
+        return end
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """A section such as ``<![if x]>`` or ``<![CDATA[x]]>`` is a comment up to the next ``>`` on a page."""
+        return self.parse_bogus_comment(i, report)
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -70,14 +88,22 @@ class _Lines(HTMLParser):
             self.lines.append((part, text, self.tags, marked))
             self.tags = 0
 
+    def innermost(self, tags: Iterable[str]) -> int:
+        """Place of the last opened of these elements, -1 if none is open."""
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=-1)
+
+    def end_from(self, at: int) -> None:
+        while len(self.open) > at:
+            tag = self.open.pop()[0]
+            self.places[tag].pop()
+            if tag not in INLINE:
+                self.places[BLOCK].pop()
+
     def end_open(self, tags: tuple[str, ...], scopes: frozenset[str]) -> None:
         """Close the innermost of these elements, whose end tag may be left out."""
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] in tags:
-                del self.open[at:]
-                return
-            if self.open[at][0] in scopes:
-                return
+        at = self.innermost(tags)
+        if at > self.innermost(scopes):
+            self.end_from(at)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE:
@@ -93,7 +119,7 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         _, marked, part = self.open[-1] if self.open else ("", False, 0)
-        within = any(name == "article" for name, _, _ in self.open)
+        within = bool(self.places.get("article"))
         if not marked:
             telling = ("class", "role") if within and tag in TITLED else ("class", "id", "role")
             names = " ".join(v or "" for k, v in attrs if k in telling).lower()
@@ -103,6 +129,8 @@ class _Lines(HTMLParser):
         if tag in PARTS and not within:
             self.parts += 1
             part = self.parts
+        for name in (tag,) if tag in INLINE else (tag, BLOCK):
+            self.places[name].append(len(self.open))
         self.open.append((tag, marked, part))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -114,12 +142,9 @@ class _Lines(HTMLParser):
         if tag not in INLINE:
             self.end_line()
         self.tags += 1
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
-                break
-            if tag in INLINE and self.open[at][0] not in INLINE:
-                break  # a stray end tag does not close blocks
+        at = self.innermost((tag,))
+        if tag not in INLINE or at > self.innermost((BLOCK,)):  # a stray end tag does not close blocks
+            self.end_from(at if at >= 0 else len(self.open))
 
     def handle_data(self, data: str) -> None:
         self.text.append(data)
@@ -150,7 +175,9 @@ def best_threshold(values: np.ndarray) -> float:
 def main_text(html: str) -> str:
     """The page's article: blocks in page order, joined by an empty line."""
     parser = _Lines()
-    parser.feed(html)
+    tail = html.rfind(">") + 1
+    unfinished = TAG_START.search(html, tail)  # a tag that never ends has no text behind it
+    parser.feed(html[:unfinished.start()] if unfinished else html)
     parser.close()
     parser.end_line()
     lines = parser.lines
