@@ -40,9 +40,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Runs of rows of about ``most_bytes`` of ``column`` at most, one row at least."""
+    """Runs of rows of about ``most_bytes`` of ``column`` at most, one row at least.
+
+    The column holds texts or lists of numbers, which count as eight bytes each.
+    """
     start = size = 0
-    lengths = pc.binary_length(batch.column(column)).to_pylist()
+    values = batch.column(column)
+    lengths = (pc.multiply(pc.list_value_length(values), 8) if pa.types.is_list(values.type)
+               else pc.binary_length(values)).to_pylist()
     for row, length in enumerate(lengths):
         length = length or 0
         if row > start and size + length > most_bytes:

@@ -26,7 +26,8 @@ from kestrel.llm.common import read_table, slices, stored
 from kestrel.llm.shingles import hashed
 
 LEAST_WORDS = 50
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
+LINES_BYTES = 1 << 20  # of hashed lines
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,24 +142,26 @@ def _common_runs(earlier: list[int], later: list[int], sizes: list[int], least:
 def _runs(least: int) -> Callable:
     """Hashes of the runs of each document."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for part in (part for batch in batches for part in slices(batch, "lines", LINES_BYTES)):
             found = [np.unique(hashed([run for _, _, run in runs(lines.values.to_numpy(), sizes.values.to_numpy(), least)]))
-                     for lines, sizes in zip(batch.column("lines"), batch.column("sizes"), strict=True)]
+                     for lines, sizes in zip(part.column("lines"), part.column("sizes"), strict=True)]
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             flat = np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("class"), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], ["class", "runs"])
+                [part.column("class"), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], ["class", "runs"])
     return find
 
 
 def _cut(least: int) -> Callable:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in ("earlier", "lines", "places", "sizes")]
+        both = (part for batch in batches for late in slices(batch, "lines", LINES_BYTES)
+                for part in slices(late, "earlier", LINES_BYTES))
+        for part in both:
+            columns = [part.column(c).to_pylist() for c in ("earlier", "lines", "places", "sizes")]
             gone = [[places[p] for p in common_blocks(earlier, lines, sizes, least)]
                     for earlier, lines, places, sizes in zip(*columns, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("class"), pa.array(gone, pa.list_(pa.int32()))], ["class", "gone"])
+                [part.column("class"), pa.array(gone, pa.list_(pa.int32()))], ["class", "gone"])
     return cut
 
 

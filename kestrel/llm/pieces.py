@@ -33,10 +33,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.common import read_table, slices
+from kestrel.llm.word_codes import WordCodes
 
 MARK = "▁"
 SLICE_BYTES = 6 << 20
-REMEMBERED = 1 << 19  # distinct words, or pairs of pieces, that a task keeps
+REMEMBERED = 1 << 18  # pairs of pieces that a worker keeps
 STRIDE = 64           # characters between states that are always worked out
 NORMAL, UNKNOWN, BYTE, UNIGRAM = 1, 2, 6, 1
 NEVER = float("-inf")
@@ -176,49 +177,21 @@ class PieceVocabulary:
 
 
 @lru_cache(maxsize=1)
-def _kept(model: bytes) -> _Words:
-    """A vocabulary with the words it has met, which a worker keeps from task to task."""
-    return _Words(PieceVocabulary(model))
-
-
-class _Words:
-    """Pieces of all distinct words met so far, end to end."""
-
-    def __init__(self, vocabulary: PieceVocabulary) -> None:
-        self.vocabulary = vocabulary
-        self.clear()
-
-    def clear(self) -> None:
-        self.place: dict[str, int] = {}
-        self.pool, self.ends = np.array([], np.int32), np.array([0])
-
-    def add(self, words: set[str]) -> None:
-        if len(self.place) > REMEMBERED:
-            self.clear()
-        new = self.vocabulary.encode_words([w for w in words if w not in self.place])
-        self.place.update(zip(new, range(len(self.place), len(self.place) + len(new)), strict=True))
-        ends = np.cumsum(np.fromiter(map(len, new.values()), np.int64, len(new)))
-        self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(new.values()), np.int32)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + ends])
-
-    def pieces(self, words: Iterator[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Pieces of the words in turn, and where those of each word end."""
-        at = np.fromiter(map(self.place.__getitem__, words), np.int64)
-        runs = self.ends[at + 1] - self.ends[at]
-        ends = np.cumsum(runs)
-        return self.pool[np.repeat(self.ends[at + 1] - ends, runs) + np.arange(runs.sum())], np.r_[0, ends]
+def _kept(model: bytes) -> tuple[PieceVocabulary, WordCodes]:
+    """A vocabulary with frequent words, which a worker keeps from task to task; its size is bounded."""
+    vocabulary = PieceVocabulary(model)
+    return vocabulary, WordCodes(vocabulary.encode_words)
 
 
 def _codec(model: bytes) -> Callable:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _kept(model)
-        vocabulary = words.vocabulary
+        vocabulary, words = _kept(model)
         raw = pa.array(vocabulary.raw, pa.binary())
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
                 texts = [vocabulary.marked(t or "") for t in part.column("text").to_pylist()]
                 words.add(set().union(*texts))
-                flat, ends = words.pieces(chain.from_iterable(texts))
+                flat, ends = words.ids(chain.from_iterable(texts))
                 ends = ends[np.cumsum([0, *map(len, texts)])]
                 joined = pc.binary_join(pa.ListArray.from_arrays(
                     pa.array(ends, pa.int32()), raw.take(pa.array(flat))), b"").cast(pa.string())
