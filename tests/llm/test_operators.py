@@ -8,6 +8,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -244,3 +245,27 @@ def test_empty_tables_give_empty_results(spark, docs):
                    contaminated(none, items), contaminated(docs, items), without_shared_passages(none, "doc_id", "text"),
                    token_counts(none, "doc_id", "text", file), encode_pieces(none, "doc_id", "text", piece_model())):
         assert result.count() == 0
+
+
+def test_odd_markup_never_stops_the_parser():
+    rng = random.Random(2)
+    parts = ["<b>", "</b>", "<p>", "<div class=ad>", "</div>", "<article>", "<![if x]>", "<![foo[x]]>", "<!", "<!--", "-->", "]]>",
+             "<script>", "</script>", "<td>", "&#xD800;", "&#99999999999;", "words ", "<a href='", "'>", "<", "</", ">", "\x00", "<?php "]
+    for _ in range(3000):
+        html_text.main_text("".join(rng.choices(parts, k=rng.randint(1, 40))))
+    assert html_text.main_text("<article><p>one <![if x]>two<![endif]></p></article>") == "one two"
+
+
+def test_time_grows_with_the_page():
+    for part in ("<b>", "<div>", "<p><button>", "</x>", "<b></i>", "<!--", "<a b"):
+        began = time.process_time()
+        html_text.main_text(part * 16000 + "x")
+        assert time.process_time() - began < 3
+
+
+def test_page_rows(spark):
+    rows = [(1, "u", "<article>text &amp; more</article>", "x"), (1, "u", None, "x"), (None, None, "", "x"), (2, "u", "<![foo[x]]>", "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    got = html_text.extract_text(pages, "page_id", "url", "html")
+    assert sorted((r.page_id or 0, r.text, r.n_chars) for r in got.collect()) == [(0, "", 0), (1, "", 0), (1, "text & more", 11), (2, "", 0)]
+    assert html_text.extract_text(pages.limit(0), "page_id", "url", "html").count() == 0
