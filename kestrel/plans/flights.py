@@ -28,6 +28,7 @@ from kestrel.functions.flights import (completed, day_of_week, flight_status, hh
 from kestrel.operators.aggregates import (approx_quantiles, describe, kernel_density,
                                           rate_columns, share_by)
 from kestrel.session import fresh_path
+from kestrel.sources.csv_files import read_by_name
 from kestrel.sources.tables import create_view, list_partitions, month_of, read_table
 
 FLIGHT_KEY = ["FlightDate", "Reporting_Airline", "Flight_Number_Reporting_Airline", "Origin"]
@@ -71,17 +72,20 @@ def raw_flights(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "flights_raw")
 
 
-def read_monthly_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Read monthly flight CSV files under the raw schema; empty fields are null.
+def load_csv(spark: SparkSession, path: str, quarantine_path: str) -> DataFrame:
+    """All well-formed records of the monthly CSV files under ``path``, with the raw columns.
 
-    The ``src_file`` column, when absent from a file, is filled from the
-    file name (``YYYYMM.csv``).
+    Columns are found by name in each file. Malformed records are appended to the
+    quarantine table with their file, reason and text. The files are parsed once.
+    ``src_file`` is the file's own name where the records do not give it.
     """
-    df = (spark.read.schema(RAW_SCHEMA).option("header", True)
-          .option("emptyValue", None).option("nullValue", "")
-          .option("mode", "PERMISSIVE").csv(paths))
-    name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
-    return df.withColumn("src_file", F.coalesce(F.col("src_file"), name))
+    staged = fresh_path(spark, "flights_csv_records")
+    read_by_name(spark, path, RAW_SCHEMA).write.parquet(staged)
+    records = spark.read.parquet(staged)
+    (records.where("reason is not null").select("file", "reason", "record")
+            .write.mode("append").parquet(quarantine_path))
+    return (records.where("reason is null").withColumn("src_file", F.coalesce("src_file", "file"))
+                   .select(*RAW_COLUMNS))
 
 
 def latest_flights(raw: DataFrame, columns: list[str] = RAW_COLUMNS) -> DataFrame:
@@ -144,7 +148,7 @@ def date_problems(raw: DataFrame) -> DataFrame:
     """
     def part(c: str):
         t = F.trim(F.col(c))
-        return F.when(t.rlike(r"^[0-9]+$"), t)
+        return F.when(t.rlike(r"\A[0-9]+\z"), t)
 
     y, m, d = part("Year"), part("Month"), part("DayofMonth")
     rebuilt = F.when(y.isNotNull() & m.isNotNull() & d.isNotNull(),
@@ -167,9 +171,15 @@ def current_flights(spark: SparkSession, root: str, *columns: str) -> DataFrame:
 
 
 def flights_monthly_load(spark: SparkSession, root: str) -> DataFrame:
-    """Load every raw flight file into a new month-partitioned table and read it back."""
+    """Load every raw flight file into a new month-partitioned table and read it back.
+
+    Rows whose date parts do not rebuild their date are loaded too, and listed in a
+    report beside the table.
+    """
     path = fresh_path(spark, "flights")
-    return load_monthly(spark, raw_flights(spark, root), path)
+    raw = spark.read.schema(RAW_SCHEMA).parquet(f"{root}/flights_raw.parquet")
+    date_problems(raw).write.parquet(f"{path}_date_problems")
+    return load_monthly(spark, raw, path)
 
 
 def flights_clean_view(spark: SparkSession, root: str) -> DataFrame:

@@ -96,6 +96,6 @@ def test_trial_load_detects_types(spark, sf001, scratch):
     out = flights.trial_load(spark, f"{scratch}/csv", f"{scratch}/trial")
     assert out.count() == month.count()
     assert dict(out.dtypes)["Distance"] == "double"
-    back = flights.read_monthly_csv(spark, f"{scratch}/csv")
+    back = flights.load_csv(spark, f"{scratch}/csv", f"{scratch}/quarantine")
     assert back.count() == month.count()
     assert dict(back.dtypes)["DepDelay"] == "string"
