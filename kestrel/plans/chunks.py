@@ -29,28 +29,30 @@ def chunk_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "chunk_messages")
 
 
-def route_messages(log: DataFrame) -> DataFrame:
+def route_messages(log: DataFrame, *carried: str) -> DataFrame:
     """Class each message: 'chunk', 'marker', 'ignored' or 'rejected' with a reason.
 
     Checks, first failing wins: UTF-8 JSON object ('bad_json'; duplicate
     keys count as bad), string userId ('no_user'), type exactly
     audioChunk or endOfStream ('ignored'/'other_type'), then for chunks a
-    valid order ('bad_order') and a string data field ('no_data').
+    valid order ('bad_order') and a string data field ('no_data'). Columns of the
+    log named in ``carried`` are passed through.
     """
-    text = log.select("msg_offset", "message_id", utf8_text("data").alias("_text"))
-    parsed = text.select("msg_offset", "message_id", "_text",
+    kept = ["msg_offset", "message_id", *carried]
+    text = log.select(*kept, utf8_text("data").alias("_text"))
+    parsed = text.select(*kept, "_text",
                          parse_whole(F.col("_text")).alias("_p"))
     # Validity and JSON types come from the variant; values from one from_json
     # pass with every field read as text (numbers keep their literal text).
     typed = parsed.select(
-        "msg_offset", "message_id",
+        *kept,
         (~F.coalesce(F.schema_of_variant("_p").startswith("OBJECT<"), F.lit(False))).alias("_bad"),
         F.schema_of_variant(field(F.col("_p"), "userId")).alias("_tu"),
         F.schema_of_variant(field(F.col("_p"), "data")).alias("_td"),
         F.from_json("_text", MESSAGE_FIELDS).alias("_m"))
     order = F.col("_m.order")
     fields = typed.select(
-        "msg_offset", "message_id", "_bad",
+        *kept, "_bad",
         F.when(F.col("_tu") == "STRING", F.col("_m.userId")).alias("_user"),
         F.col("_m.type").alias("_type"),
         F.when(order.rlike(CANONICAL_DIGITS), order.try_cast("bigint")).alias("_seq"),
@@ -71,11 +73,11 @@ def route_messages(log: DataFrame) -> DataFrame:
          .when(is_chunk & payload.isNull(), kr("rejected", "no_data"))
          .when(is_chunk, kr("chunk", None))
          .otherwise(kr("marker", None)))
-    parsed = fields.select("msg_offset", "message_id", user.alias("user_id"),
+    parsed = fields.select(*kept, user.alias("user_id"),
                            kind_reason.alias("_kr"), "_seq", "_payload")
     chunk_row = F.col("_kr.k") == F.lit("chunk")
     return parsed.select(
-        "msg_offset", "message_id", "user_id", F.col("_kr.k").alias("kind"),
+        *kept, "user_id", F.col("_kr.k").alias("kind"),
         F.col("_kr.r").alias("reason"),
         F.when(chunk_row, F.col("_seq")).alias("seq"),
         F.when(chunk_row, F.col("_payload")).alias("payload"))

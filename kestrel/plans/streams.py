@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from kestrel.session import fresh_path
 from kestrel.sources.tables import read_table
 from kestrel.streaming import documents as doc_stream
-from kestrel.streaming import fanout, reassembly
+from kestrel.streaming import fanout, reassembly, traffic
 
 TTL_MS = 60 * 60 * 1000
+SESSION_SECONDS = 30
 FAN_OUT_CONSUMERS = ["archive", "reassembly"]
 # with the star, the path matches a table that is one file and one that is a folder
 LOG, NOTICES = "chunk_messages.parquet*", "upload_notices.parquet*"
@@ -47,6 +48,14 @@ def chunk_fan_out(spark: SparkSession, root: str) -> DataFrame:
     return fanout.delivered(spark, outs, FAN_OUT_CONSUMERS)
 
 
+def message_traffic_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly traffic of the chunk log, after as many sessions of 30 seconds as it takes to read it."""
+    seen, ckpt = fresh_path(spark, "traffic_seen"), fresh_path(spark, "traffic_ckpt")
+    while not traffic.listen(spark, f"{root}/{LOG}", seen, ckpt, SESSION_SECONDS):
+        pass
+    return traffic.traffic_so_far(spark, seen)
+
+
 def summarize_new_documents(spark: SparkSession, root: str) -> DataFrame:
     """Extractive summary per accepted upload notice, from the notice stream."""
     out, dead = fresh_path(spark, "upload_summaries"), fresh_path(spark, "notice_dead_letters")
