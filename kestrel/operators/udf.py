@@ -6,14 +6,17 @@ that has none. Rows travel to Python in Arrow batches, never one at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
+from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+LOTS = 256  # parts in which a key's values are folded first
 
 def map_rows(col: str | Column, fn: Callable, return_type: str | T.DataType) -> Column:
     """A column of ``fn(value)`` for each value, applied over Arrow batches."""
@@ -36,23 +39,56 @@ def flat_map(df: DataFrame, fn: Callable[[dict], list[dict]], schema: str | T.St
     return df.mapInPandas(run, out_schema)
 
 
-def reduce_by_key(df: DataFrame, key: str, col: str, fn: Callable, value_type: str) -> DataFrame:
-    """Fold each key's values with an associative, commutative ``fn``.
+class _Fold:
+    """Folds values in order as a balanced tree, so that none passes more than log2(n) times through ``fn``."""
 
-    Each task first folds its own rows per key (so a hot key arrives at the
-    shuffle as one value per task), then the partial values are folded per key.
-    """
-    schema = f"{key} {df.schema[key].dataType.simpleString()}, {col} {value_type}"
+    def __init__(self, fn: Callable) -> None:
+        self.fn, self.parts = fn, []
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({key: [pdf[key].iloc[0]], col: [reduce(fn, pdf[col].tolist())]})
+    def add(self, value: Any) -> None:
+        size = 1
+        while self.parts and self.parts[-1][0] == size:
+            value, size = self.fn(self.parts.pop()[1], value), 2 * size
+        self.parts.append((size, value))
+
+    def result(self) -> Any:
+        return reduce(lambda later, earlier: self.fn(earlier, later), [value for _, value in reversed(self.parts)])
 
-    def partial(batches):
-        acc: dict = {}
-        for pdf in batches:
-            for k, v in zip(pdf[key], pdf[col]):
-                acc[k] = fn(acc[k], v) if k in acc else v
-        yield pd.DataFrame({key: list(acc.keys()), col: list(acc.values())})
 
-    partials = df.select(key, col).mapInPandas(partial, schema)
-    return partials.groupBy(key).applyInPandas(fold, schema)
+def reduce_by_key(df: DataFrame, key: str, col: str, fn: Callable, value_type: str) -> DataFrame:
+    """Fold each key's values with an associative, commutative ``fn`` into one row.
+
+    Every task folds what each of its batches has of a key. The results are dealt by
+    key and task, then by key alone, and each time sorted, so a task holds one key at
+    a time: neither many keys nor one with most of the rows fill its memory. Null is
+    a key like any other; ``fn`` also gets null values.
+    """
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_keys: dict = {}
+        schema = None
+
+        def closed(keys: dict) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(list(keys), schema.field(0).type),
+                 pa.array([f.result() for f in keys.values()], schema.field(1).type)], schema=schema)
+
+        for batch in batches:
+            schema = pa.schema([batch.schema.field(key), batch.schema.field(col)])
+            last = None
+            for last, value in zip(batch.column(key).to_pylist(), batch.column(col).to_pylist(), strict=True):
+                if last not in open_keys:
+                    open_keys[last] = _Fold(fn)
+                open_keys[last].add(value)
+            if open_keys:  # the last one may go on in the next batch
+                rest = {last: open_keys.pop(last)}
+                yield closed(open_keys)
+                open_keys = rest
+        if open_keys:
+            yield closed(open_keys)
+
+    values = df.select(F.col(key), F.col(col).cast(value_type).alias(col))
+    folded = values.mapInArrow(fold, values.schema).withColumn("_lot", F.spark_partition_id() % LOTS)
+    for keys in ([key, "_lot"], [key]):
+        ordered = folded.repartition(*keys).sortWithinPartitions(*keys)
+        folded = ordered.select(key, col).mapInArrow(fold, values.schema)
+    return folded

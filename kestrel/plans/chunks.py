@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.functions.messages import CANONICAL_DIGITS, field, parse_whole, to_message, utf8_text
+from kestrel.operators import ranges
 from kestrel.operators.sequences import bucketed_rank, first_missing, latest_by, ordered_concat
+from kestrel.operators.udf import flat_map, map_rows, reduce_by_key
 from kestrel.session import fresh_path
 from kestrel.sources.tables import read_if_exists, read_table
 
@@ -249,3 +251,22 @@ def publish_chunks(spark: SparkSession, root: str) -> DataFrame:
     msgs = chunk_messages_from(conv, "conv_id", ["turn", "role", "text"], "text")
     append_to_log(spark, msgs, fresh_path(spark, "chunk_log"))
     return msgs.select("user_id", "type", "seq", "data", "message")
+
+
+def missing_ranges(chunks: DataFrame) -> DataFrame:
+    """Every unbroken run of numbers that a user lacks below their greatest ``seq``.
+
+    Each number becomes a range and a user's ranges are united, so a run of any
+    length is one row and repeated chunks change nothing.
+    """
+    present = chunks.select("user_id", map_rows("seq", ranges.single, "array<bigint>").alias("present"))
+    united = reduce_by_key(present, "user_id", "present", ranges.union, "array<bigint>")
+    return flat_map(united, lambda user: [
+        {"user_id": user["user_id"], "first_missing": first, "last_missing": last, "missing": last - first + 1}
+        for first, last in ranges.gaps([int(n) for n in user["present"]])],
+        "user_id string, first_missing bigint, last_missing bigint, missing bigint")
+
+
+def missing_chunk_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of chunk numbers that a publisher must send again, per user."""
+    return missing_ranges(routed(spark, root).where(F.col("kind") == "chunk"))

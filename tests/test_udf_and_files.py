@@ -39,3 +39,11 @@ def test_read_objects(spark, scratch):
     pdfs = read_objects(spark, f"{scratch}/docs", glob="*.pdf").collect()
     assert len(pdfs) == 1 and pdfs[0].uri.endswith("a.pdf") and pdfs[0].size_bytes == 29
     assert bytes(pdfs[0].content).startswith(b"%PDF")
+
+
+def test_reduce_by_key_keeps_null_keys_and_large_numbers(spark):
+    rows = [(None, 2**62 + i) for i in range(5)] + [(1, None), (2**60 + 1, 7)]
+    df = spark.createDataFrame(rows, "k bigint, v bigint").repartition(3)
+    got = {r.k: r.v for r in reduce_by_key(df, "k", "v", lambda a, b: max(a, b), "bigint").collect()}
+    assert got == {None: 2**62 + 4, 1: None, 2**60 + 1: 7}
+    assert reduce_by_key(df.limit(0), "k", "v", max, "bigint").count() == 0
