@@ -86,7 +86,7 @@ def _sketch(width: int, rows: int) -> Callable:
                 sets = shingle_sets(_words(part), width)
                 keys = band_keys(super_min_hash(sets), rows)
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": part.column("doc_id"),
+                    "doc_id": part.column("doc_id"), "print": part.column("print"),
                     "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                     "class": pa.array([_class_of(s) for s in sets], pa.binary()),
                     "bands": pa.array([k.tolist() for k in keys], pa.list_(pa.int64()))})
@@ -171,17 +171,19 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, width: int = 5,
     """Components of documents whose shingle sets overlap by ``percent`` or more.
 
     Returns for each row of ``docs``: ``doc_id``, ``n_shingles``,
-    ``component_id`` (the smallest id reachable over links, itself included)
-    and ``kept`` (it is that document). Words are compared with A-Z lowered.
+    ``component_id`` (the smallest id reachable over links, itself included),
+    ``kept`` (it is that document) and ``print``, the xxhash64 of its text, which
+    tells apart rows that share an id. Words are compared with A-Z lowered.
     A null, empty or blank text has no shingles and is linked with nothing;
     equal texts are linked; of rows that repeat an id, all get that id's answer
     for their own text.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    printed = rows.withColumn("print", F.xxhash64("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    sketches = stored(rows.mapInArrow(
+    sketches = stored(printed.mapInArrow(
         _sketch(width, band_rows(percent / 100)),
-        f"doc_id {id_type}, n_shingles long, class binary, bands array<long>"), "near-sketches")
+        f"doc_id {id_type}, print long, n_shingles long, class binary, bands array<long>"), "near-sketches")
     classes = (sketches.where("class is not null").groupBy("class")
                .agg(F.min(F.struct("doc_id", "bands")).alias("first"))
                .select("class", "first.doc_id", "first.bands"))
@@ -197,7 +199,7 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, width: int = 5,
     return (grouped.join(least.where("root is not null"), "root", "left")
             .withColumn("component_id", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("least")))
             .select("doc_id", "n_shingles", "component_id",
-                    F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+                    F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "print"))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

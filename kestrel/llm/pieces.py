@@ -36,7 +36,7 @@ from kestrel.llm.common import read_table, slices
 from kestrel.llm.word_codes import WordCodes
 
 MARK = "▁"
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 3 << 20
 REMEMBERED = 1 << 18  # pairs of pieces that a worker keeps
 STRIDE = 64           # characters between states that are always worked out
 NORMAL, UNKNOWN, BYTE, UNIGRAM = 1, 2, 6, 1

@@ -35,14 +35,13 @@ TRAINING_WINDOWS = 6_000  # stretches of text that the field's weights are fitte
 REACH = 10               # tokens on each side of a suspect token in training
 LEAST_ODDS = 4.0         # log-odds of evidence that counts
 SUPPORTS = (4.0, 6.0, 8.0, 12.0, 16.0)  # log-likelihood ratios against chance to choose the least from
-MOST_EVIDENCE = 200_000  # strongest words and beginnings that are kept
 BEGINNINGS = (6, 5, 4)   # characters
 FEATURES = 3 + 2 * len(BEGINNINGS)  # a constant, and two for the word and each beginning
 TRIAL = 5                # one in so many labelled texts tries out the evidence of the others
 STEPS, RATE, DECAY = 400, 0.3, 1e-3
 LONGEST_GAP = 64         # after so many tokens without evidence the field has forgotten
-SLICE_BYTES = 8 << 20
-REMEMBERED = 1 << 20
+SLICE_BYTES = 2 << 20
+REMEMBERED = 1 << 17     # words whose evidence a task keeps
 TOKEN = re.compile(r"[^\W\d_]+")
 
 
@@ -206,9 +205,11 @@ def fit_field(labelled: DataFrame, most_windows: int = TRAINING_WINDOWS) -> Fiel
              .select("evidence", _strength(toxic, clean, bad + totals[1, True], fine + totals[0, True]).alias("all"),
                      _strength(toxic - trial_toxic, clean - trial_clean, bad, fine).alias("some"))
              .where("all is not null or some is not null")
-             .orderBy(F.desc(F.greatest("all.support", "some.support")), "evidence").limit(MOST_EVIDENCE).collect())
-    evidence = lambda part: {r["evidence"]: tuple(r[part]) for r in found if r[part]}
-    field = Field(evidence("some"), np.zeros(FEATURES), np.zeros((2, 2)))
+             .select("evidence", "all.odds", "all.support", F.col("some.odds").alias("some_odds"),
+                     F.col("some.support").alias("some_support")).orderBy("evidence").toArrow())
+    evidence = lambda part: {e: (odds, support) for e, odds, support in zip(
+        *(found.column(c).to_pylist() for c in ("evidence", f"{part}odds", f"{part}support")), strict=True) if odds is not None}
+    field = Field(evidence("some_"), np.zeros(FEATURES), np.zeros((2, 2)))
     rows = (labelled.where("trial").withColumn("mark", F.xxhash64("text"))
             .mapInArrow(_windows(field), "mark long, number int, x binary, y binary")
             .orderBy("mark", "number").limit(most_windows).collect())
@@ -221,7 +222,7 @@ def fit_field(labelled: DataFrame, most_windows: int = TRAINING_WINDOWS) -> Fiel
         _trial(field), "least double, toxic int, n long").groupBy("least", "toxic").agg(F.sum("n").alias("n")).collect()})
     # the greatest F1 score, and of equal ones the strictest
     best = max(SUPPORTS, key=lambda s: (marked[s, 1] / (marked[s, 1] + marked[s, 0] + totals[1, True] or 1), s))
-    return Field(evidence("all"), field.weights, field.moves).supported(best)
+    return Field(evidence(""), field.weights, field.moves).supported(best)
 
 
 def _trial(field: Field) -> Callable:
