@@ -9,7 +9,7 @@ pass through like any other, and an empty table gives an empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.common import read_table, stored
@@ -35,27 +35,24 @@ def drop_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
             .withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
 
 
-def row_key() -> Column:
-    """Id and text hash, which tell apart documents without an id or with a repeated one."""
-    return F.struct("doc_id", F.xxhash64("text").alias("print"))
-
-
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id.
 
-    Rows that repeat both id and text are copies, and one stays. Documents that only
-    share an id, or have none, are told apart by their texts.
+    Documents without an id or with a repeated one are told apart by their texts; only
+    rows that repeat both are copies, of which one stays.
     """
-    groups = near_duplicates(docs.select(row_key().alias("doc_id"), "text"), "doc_id", "text")
-    kept = groups.where("kept").select(F.col("doc_id").alias("__key")).distinct()
-    return docs.withColumn("__key", row_key()).join(kept, "__key", "left_semi").dropDuplicates(["__key"]).select(*docs.columns)
+    kept = near_duplicates(docs, "doc_id", "text").where("kept").select(
+        F.col("doc_id").alias("__id"), F.col("print").alias("__print")).distinct()
+    rows = docs.withColumn("__text", F.xxhash64("text"))
+    same = rows["doc_id"].eqNullSafe(kept["__id"]) & (rows["__text"] == kept["__print"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "__text"]).select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without benchmark passages, whether they have an id or not."""
-    found = contaminated(docs.select(row_key().alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
-    leaks = found.select(F.col("doc_id").alias("__key")).distinct()
-    return docs.withColumn("__key", row_key()).join(leaks, "__key", "left_anti").select(*docs.columns)
+    """Documents without benchmark passages. A text is known by its hash, so ids may be null or repeated."""
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = contaminated(texts, read_table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("__text")).distinct()
+    return docs.withColumn("__text", F.xxhash64("text")).join(leaks, "__text", "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
