@@ -8,7 +8,7 @@ shared work folder.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -100,15 +100,21 @@ def lookup_trips(spark: SparkSession, path: str, at: datetime,
     return df
 
 
-EXAMPLE_STOP_INSTANT = datetime(2023, 7, 14, 8, 15, 0, tzinfo=timezone.utc)
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+
+def latest_stop(table: DataFrame) -> datetime:
+    """The latest stop time to the microsecond; the epoch for a table without trips."""
+    micros = table.agg(F.unix_micros(F.max("stoptime"))).first()[0]
+    return EPOCH + timedelta(microseconds=micros or 0)
 
 
 def trips_at_stoptime(spark: SparkSession, root: str) -> DataFrame:
-    """Save the partitioned trips table, then look up trips ending at one instant."""
+    """Save the partitioned trips table, then look up the trips that ended last."""
     path = fresh_path(spark, "bike_trips_by_month")
     base = trips(spark, root)
     save_trips_by_month(base, path)
-    return lookup_trips(spark, path, EXAMPLE_STOP_INSTANT, None).select(*base.columns, MONTH_COL)
+    return lookup_trips(spark, path, latest_stop(base), None).select(*base.columns, MONTH_COL)
 
 
 def trips_partition_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -182,7 +188,7 @@ FROM bike_trips
 
 TRIPS_AT_STOPTIME_SQL = """
 SELECT *, CAST(date_trunc('month', timezone('UTC', stoptime)) AS DATE) AS stop_month
-FROM bike_trips WHERE stoptime = TIMESTAMPTZ '2023-07-14 08:15:00+00'
+FROM bike_trips WHERE stoptime = (SELECT max(stoptime) FROM bike_trips)
 """
 
 STATION_REBALANCING_SQL = """
