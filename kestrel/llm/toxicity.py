@@ -136,10 +136,12 @@ class Field:
         spans: list[tuple[int, int]] = []
         if toxic:
             last = -2
-            for i, match in enumerate(TOKEN.finditer(lowered if len(lowered) == len(text) else text)):
+            # some characters become two in lower case; by place in ``lowered``, where each came from
+            place = range(len(text)) if len(lowered) == len(text) else [i for i, c in enumerate(text) for _ in c.lower()]
+            for i, match in enumerate(TOKEN.finditer(lowered)):
                 if i in toxic:
-                    start = spans.pop()[0] if last == i - 1 else match.start()
-                    spans.append((start, match.end()))
+                    start = spans.pop()[0] if last == i - 1 else place[match.start()]
+                    spans.append((start, place[match.end() - 1] + 1))
                     last = i
         return float(1 - np.prod([1 - p for p in chances])), spans
 

@@ -22,7 +22,7 @@ from kestrel.llm.near_duplicates import near_duplicates
 from kestrel.llm.pieces import encode_pieces, piece_model
 from kestrel.llm.quality import judged
 from kestrel.llm.token_counts import token_counts
-from kestrel.llm.toxicity import fit_field, toxic_scores
+from kestrel.llm.toxicity import FEATURES, Field, fit_field, toxic_scores
 
 SYLLABLES = "ba co di fu ga he ji ko lu ma ne pi ra so tu ve".split()
 ODD = [None, "", " \n\t ", "one", "x" * 5000, "a  b   c\n\n\nd\t", "日本語 😀 é"]
@@ -269,3 +269,11 @@ def test_page_rows(spark):
     got = html_text.extract_text(pages, "page_id", "url", "html")
     assert sorted((r.page_id or 0, r.text, r.n_chars) for r in got.collect()) == [(0, "", 0), (1, "", 0), (1, "text & more", 11), (2, "", 0)]
     assert html_text.extract_text(pages.limit(0), "page_id", "url", "html").count() == 0
+
+
+def test_toxic_offsets_where_lower_case_is_longer():
+    """The evidence is made up."""
+    field = Field({"0zorkish": (9.0, 20.0)}, np.array([-3.0, 2.0] + [0.0] * (FEATURES - 2)), np.zeros((2, 2)))
+    for text in ("well zorkish said", "İstanbul well Zorkish said İ", "İİ zorkish"):
+        score, spans = field.tag(text)
+        assert score > 0.5 and [text[a:b].lower() for a, b in spans] == ["zorkish"]
