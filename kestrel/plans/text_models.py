@@ -210,14 +210,11 @@ def text_classifier_predict(spark: SparkSession, root: str) -> DataFrame:
 
 
 def text_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """(label, predicted) counts of the chosen classifier on the test split."""
-    split, model = _fit_chosen(spark, root)
-    scored = score_texts(model, split.where(F.col("split") == "test"))
-    out = scored.groupBy("label", F.col("predicted_label").alias("predicted")).agg(
-        F.count(F.lit(1)).alias("examples"))
-    result = spark.createDataFrame(out.collect(), out.schema)
-    split.unpersist()
-    return result
+    """(label, predicted) counts of the saved classifier on the test split (trained if there is none)."""
+    model = models_of(spark, root).load_or_fit(MODEL_NAME, lambda: _fit_chosen(spark, root)[1])
+    test = split_examples(cleaned(spark, root)).where(F.col("split") == "test")
+    return (score_texts(model, test).groupBy("label", F.col("predicted_label").alias("predicted"))
+            .agg(F.count(F.lit(1)).alias("examples")))
 
 
 def model_registry(spark: SparkSession, root: str) -> DataFrame:

@@ -143,3 +143,13 @@ def test_text_classifier_and_registry(spark, sf001, scratch):
     streamed = {r.example_id: r.predicted_label for r in spark.table(q.name).collect()}
     assert streamed == {r.example_id: r.predicted_label for r in batch.collect()}
     split.unpersist()
+
+
+def test_confusion_matrix_agrees_with_the_saved_classifier(spark, sf001):
+    from kestrel.plans import text_models
+
+    matrix = {(r.label, r.predicted): r.examples for r in text_models.text_confusion_matrix(spark, sf001).collect()}
+    predicted = text_models.text_classifier_predict(spark, sf001).select("example_id", "predicted_label")
+    test = text_models.split_examples(text_models.cleaned(spark, sf001)).where("split = 'test'")
+    want = test.join(predicted, "example_id").groupBy("label", "predicted_label").count().collect()
+    assert matrix == {(r[0], r[1]): r[2] for r in want}
