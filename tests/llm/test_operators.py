@@ -149,6 +149,35 @@ def test_edited_benchmark_passages_are_found_down_to_the_least_similarity(spark)
     assert len(want) > 100 and {(r.doc_id, r.item_id) for r in contaminated(docs, bench).collect()} == want
 
 
+def test_passages_with_inserted_and_deleted_words_equal_a_search_over_every_window(spark):
+    def shingles(text):
+        return {tuple(text[i:i + 5]) for i in range(len(text) - 4)}
+
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices(SYLLABLES, k=3))  # of one length, so that all windows weigh the same
+    items = {i: [word() for _ in range(rng.randint(30, 90))] for i in range(120)}
+    texts = {}
+    for i, item in items.items():
+        copy = list(item)
+        for _ in range(rng.randint(0, 2)):
+            at, n = rng.randrange(len(copy)), rng.randint(1, 6)
+            copy[at:at + rng.choice([0, n])] = [word() for _ in range(rng.choice([0, n]))]
+        texts[i] = [*(word() for _ in range(rng.randint(0, 200))), *copy, *(word() for _ in range(rng.randint(0, 200)))]
+        if i % 10 == 0:  # an exact copy far behind the edited one
+            texts[i] += item
+    want = {}
+    for i, text in texts.items():
+        b, length = shingles(items[i]), len(items[i])
+        windows = [shingles(text[s:s + length]) for s in range(max(len(text) - length, 0) + 1)]
+        best = max(len(a & b) / len(a | b) for a in windows)
+        if best >= 0.8:
+            want[i, i] = round(best, 9)
+    docs, bench = (spark.createDataFrame([(i, " ".join(t)) for i, t in of.items()], f"{key} long, text string")
+                   for key, of in (("doc_id", texts), ("item_id", items)))
+    got = {(r.doc_id, r.item_id): round(r.similarity, 9) for r in contaminated(docs, bench).collect()}
+    assert 40 < len(want) < 120 and got == want
+
+
 def test_shared_passages_stay_in_the_earliest_document_only(spark):
     passage, short = " ".join(prose(1, 55)), "all rights reserved"
     texts = [f"first\n{passage}\n{short}", f"{short}\nsecond\n{passage}\nend", f"third\n{short}", None, "", passage]
