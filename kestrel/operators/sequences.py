@@ -7,6 +7,8 @@ holding a large share of all rows):
   are ranked inside (key, order bucket) windows, whose size is bounded by
   the bucket width, and each bucket's offset is a running sum over the
   small table of bucket counts.
+* ``numbered_in_order`` does the same for an order of several columns of any
+  type: a key's rows are dealt to tasks by ranges of that order.
 * ``first_missing`` finds the smallest number >= 0 absent for a key with an
   equi-join on (key, seq + 1), whose join key is unique per row, then an
   ordinary aggregate.
@@ -19,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.session import work_root
+
 DEFAULT_BUCKET = 4096
 
 
@@ -46,6 +50,31 @@ def bucketed_rank(df: DataFrame, key: str, order_col: str, out: str,
                  .drop("_bucket", "_local", "_before"))
 
 
+def numbered_in_order(df: DataFrame, key: str, order_by: list[str], out: str, parts: int | None = None) -> DataFrame:
+    """Number each key's rows 0, 1, 2, ... in the order of several columns, nulls first.
+
+    Rows are dealt by ranges of (key, order), so a key with most of the rows is
+    spread over many tasks; ``parts`` sets the number of ranges. Each range is
+    numbered on its own and continues where the key's earlier ranges end. Equal
+    rows get successive numbers in any order.
+    """
+    work_root(df.sparkSession)  # names the checkpoint folder of a local session
+    order = [*order_by, "_tie"]
+    ranges = [*([parts] if parts else []), key, *order]
+    dealt = (df.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(*ranges)
+               .withColumn("_range", F.spark_partition_id()).checkpoint())
+    counts = dealt.groupBy(key, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # a range continues at most one key, so this has no more rows than there are ranges
+    before = (counts.withColumn("_before", F.sum("_n").over(earlier)).where(F.col("_before") > 0)
+                    .select(F.col(key).alias("_key"), F.col("_range").alias("_at"), "_before"))
+    local = F.row_number().over(Window.partitionBy(key, "_range").orderBy(*order)) - 1
+    return (dealt.withColumn("_local", local)
+                 .join(F.broadcast(before), F.col(key).eqNullSafe(F.col("_key")) & (F.col("_range") == F.col("_at")), "left")
+                 .withColumn(out, (F.col("_local") + F.coalesce("_before", F.lit(0))).cast("bigint"))
+                 .drop("_tie", "_range", "_local", "_key", "_at", "_before"))
+
+
 def latest_by(df: DataFrame, keys: list[str], order_col: str, cols: list[str]) -> DataFrame:
     """One row per key: the values of the row with the greatest ``order_col``.
 

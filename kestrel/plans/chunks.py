@@ -11,13 +11,13 @@ the first missing number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.functions.messages import CANONICAL_DIGITS, field, parse_whole, to_message, utf8_text
 from kestrel.operators import ranges
-from kestrel.operators.sequences import bucketed_rank, first_missing, latest_by, ordered_concat
+from kestrel.operators.sequences import bucketed_rank, first_missing, latest_by, numbered_in_order, ordered_concat
 from kestrel.operators.udf import flat_map, map_rows, reduce_by_key
 from kestrel.session import fresh_path
 from kestrel.sources.tables import read_if_exists, read_table
@@ -204,10 +204,10 @@ def chunk_messages_from(df: DataFrame, key: str, order_by: list[str], payload: s
     marker follows them. ``message`` is UTF-8 JSON: chunks carry userId,
     type, data (null kept) and order; markers carry userId and type.
     """
-    w = Window.partitionBy(key).orderBy(*order_by)
-    chunks = df.select(F.col(key).cast("string").alias("user_id"),
+    numbered = numbered_in_order(df.select(*dict.fromkeys([key, *order_by, payload])), key, order_by, "_seq")
+    chunks = numbered.select(F.col(key).cast("string").alias("user_id"),
                        F.lit(CHUNK).alias("type"),
-                       (F.row_number().over(w) - 1).cast("bigint").alias("seq"),
+                       F.col("_seq").alias("seq"),
                        F.col(payload).alias("data"))
     markers = (df.select(F.col(key).cast("string").alias("user_id")).distinct()
                  .select("user_id", F.lit(MARKER).alias("type"),
@@ -227,14 +227,14 @@ def append_to_log(spark: SparkSession, messages: DataFrame, log_path: str) -> Da
 
     Offsets start after the greatest in the log; one writer appends at a time.
     Offsets increase with each key's chunk numbers and put the marker
-    last: rows are clustered by key and sorted by (is marker, seq) inside
-    each partition before ``monotonically_increasing_id`` assigns offsets.
+    last: rows are dealt and sorted by ranges of (key, is marker, seq), so a
+    large key is written by several tasks, whose offsets follow each other.
     """
     earlier = read_if_exists(spark, log_path, T.StructType([T.StructField("msg_offset", T.LongType())]))
     last = None if earlier is None else earlier.agg(F.max("msg_offset")).first()[0]
     start_offset = 0 if last is None else last + 1
-    ordered = (messages.repartition("user_id")
-                       .sortWithinPartitions("user_id", F.col("seq").isNull(), "seq"))
+    order = ["user_id", F.col("seq").isNull(), "seq"]
+    ordered = messages.repartitionByRange(*order).sortWithinPartitions(*order)
     log = ordered.select(
         (F.monotonically_increasing_id() + F.lit(start_offset)).alias("msg_offset"),
         F.expr("uuid()").alias("message_id"),

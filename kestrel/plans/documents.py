@@ -7,6 +7,7 @@ streaming job. Text jobs read ``stored_docs`` bodies.
 
 from __future__ import annotations
 
+import re
 import sys
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import types as T
 
 from kestrel.functions.messages import decode_base64_text, keep_object, parse_whole, string_field
 from kestrel.operators import text_ops
+from kestrel.operators.model_text import model_summaries
 from kestrel.session import build_session, fresh_path
 from kestrel.sources.tables import read_table
 
@@ -182,7 +184,6 @@ class KeywordDetector:
     LABELS = ("invoice", "contract", "report", "letter", "memo")
 
     def __call__(self, content):
-        import re
         if content is None:
             raise ValueError("no text content to analyse")
         found = re.findall(r"[^\W]+", content.lower())
@@ -197,6 +198,25 @@ def document_annotations(spark: SparkSession, root: str) -> DataFrame:
     return text_ops.annotate(docs, "object_id", "body", KeywordDetector)
 
 
+class LongestWord:
+    """A small deterministic model that answers with a text's longest word, the first if several.
+
+    It stands for the caller's model of :func:`model_document_summaries` and fails on blank texts.
+    """
+
+    def __call__(self, prompt: str, text: str) -> str:
+        return max(re.findall(r"[^ \t\n\r]+", text), key=len)
+
+
+def model_document_summaries(spark: SparkSession, root: str, model_factory=LongestWord,
+                             prompt: str = "Summarize this document.") -> DataFrame:
+    """Summaries of all stored PDFs by the caller's model, stored, with an error for each that fails."""
+    pdfs = read_table(spark, root, "stored_docs").where(F.col("content_type") == PDF)
+    path = fresh_path(spark, "model_summaries")
+    model_summaries(pdfs, "object_id", "body", model_factory, prompt).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # Result SQL (DuckDB, tables registered as views under their names),
 # stating what each job returns.
 

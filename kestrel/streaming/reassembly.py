@@ -18,12 +18,14 @@ state for ever.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from kestrel.plans.chunks import route_messages
 
@@ -39,60 +41,105 @@ OUTPUT_SCHEMA = T.StructType([
     T.StructField("emitted", T.StringType()),
 ])
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("seqs", T.ArrayType(T.LongType())),
-    T.StructField("payloads", T.ArrayType(T.StringType())),
-    T.StructField("arrivals", T.ArrayType(T.LongType())),  # ms, processing time
-])
+# State entries hold one value each, so this store, which writes only changed ones, is needed.
+STATE_STORE = {"spark.sql.streaming.stateStore.providerClass":
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+
 
+class Reassembler(StatefulProcessor):
+    """Buffers a user's chunks, one state entry for each, until a marker or their time-to-live.
 
-def _reassembler(ttl_ms: int | None):
-    """The per-user state function for ``applyInPandasWithState``."""
-
-    def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user = key[0]
-        buf: dict[int, tuple[str, int]] = {}  # number -> payload, arrival
-        if state.exists:
-            seqs, payloads, arrivals = state.get
-            buf = dict(zip(seqs, zip(payloads, arrivals)))
-        out = []
-        now = 0 if ttl_ms is None else state.getCurrentProcessingTimeMs()
-        due = [] if ttl_ms is None else sorted(s for s, (_, arrived) in buf.items() if arrived + ttl_ms <= now)
-        if due:
-            out.append((None, user, len(due), "".join(buf.pop(s)[0] for s in due), "expired"))
-        batch = pd.DataFrame(columns=["msg_offset", "kind", "seq", "payload"])
-        if not state.hasTimedOut:
-            batch = pd.concat(list(frames), ignore_index=True).sort_values("msg_offset")
-        for off, kind, seq, payload in zip(batch["msg_offset"], batch["kind"], batch["seq"],
-                                           batch["payload"]):
+    A batch reads and writes only the entries that its messages concern. With a
+    time-to-live, a second map lists the numbers that arrived at one time, so expiry
+    reads those alone.
+    """
+
+    def __init__(self, ttl_ms: int | None) -> None:
+        self.ttl_ms = ttl_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.chunks = handle.getMapState("chunks", "seq bigint", "payload string, arrived bigint")
+        if self.ttl_ms is not None:
+            self.arrivals = handle.getMapState("arrivals", "arrived bigint", "seqs array<bigint>")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: Any) -> Iterator[pd.DataFrame]:
+        now = 0 if self.ttl_ms is None else timerValues.getCurrentProcessingTimeInMs()
+        out = self._expired(key[0], now)
+        stored = self.chunks.exists()
+        new: dict[int, str] = {}
+        batch = pd.concat(list(rows), ignore_index=True).sort_values("msg_offset")
+        for offset, kind, seq, payload in zip(batch["msg_offset"], batch["kind"], batch["seq"], batch["payload"], strict=True):
             if kind == "chunk":
-                buf[int(seq)] = payload, now
-            else:
-                k, parts = 0, []
-                while k in buf:
-                    parts.append(buf.pop(k)[0])
-                    k += 1
-                out.append((int(off), user, k, "".join(parts), "marker"))
-        if buf:
-            state.update((list(buf), [p for p, _ in buf.values()], [at for _, at in buf.values()]))
-            if ttl_ms is not None:
-                state.setTimeoutDuration(max(1, min(at for _, at in buf.values()) + ttl_ms - now))
-        else:
-            state.remove()
+                new[int(seq)] = payload
+                continue
+            parts: list[str] = []
+            while (part := self._taken(len(parts), new, stored)) is not None:
+                parts.append(part)
+            out.append((int(offset), key[0], len(parts), "".join(parts), "marker"))
+        for seq, payload in new.items():
+            self.chunks.updateValue((seq,), (payload, now))
+        if new and self.ttl_ms is not None:
+            earlier = self.arrivals.getValue((now,))[0] if self.arrivals.containsKey((now,)) else []
+            self.arrivals.updateValue((now,), ([*earlier, *new],))
+            self.handle.registerTimer(now + self.ttl_ms)
         yield pd.DataFrame(out, columns=OUTPUT_SCHEMA.names)
 
-    return step
+    def handleExpiredTimer(self, key: tuple, timerValues: Any, expiredTimerInfo: Any) -> Iterator[pd.DataFrame]:
+        yield pd.DataFrame(self._expired(key[0], timerValues.getCurrentProcessingTimeInMs()), columns=OUTPUT_SCHEMA.names)
+
+    def close(self) -> None:
+        pass
+
+    def _taken(self, seq: int, new: dict[int, str], stored: bool) -> str | None:
+        """Remove a chunk from the buffer and return its payload; null if it is not there."""
+        payload = new.pop(seq, None)
+        if stored and self.chunks.containsKey((seq,)):
+            payload = self.chunks.getValue((seq,))[0] if payload is None else payload
+            self.chunks.removeKey((seq,))
+        return payload
+
+    def _expired(self, user: str, now: int) -> list[tuple]:
+        """Emit and remove what has been in the buffer for the time-to-live: one row or none."""
+        if self.ttl_ms is None or not self.arrivals.exists():
+            return []
+        due: dict[int, str] = {}
+        for arrived in [a for a, in self.arrivals.keys() if a + self.ttl_ms <= now]:
+            for seq in self.arrivals.getValue((arrived,))[0]:
+                chunk = self.chunks.getValue((seq,)) if self.chunks.containsKey((seq,)) else None
+                if chunk is not None and chunk[1] == arrived:  # not sent again since
+                    due[int(seq)] = chunk[0]
+                    self.chunks.removeKey((seq,))
+            self.arrivals.removeKey((arrived,))
+        return [(None, user, len(due), "".join(due[seq] for seq in sorted(due)), "expired")] if due else []
 
 
 def reassembled_stream(log_stream: DataFrame, ttl_ms: int | None = None) -> DataFrame:
-    """Streaming DataFrame of emitted recordings from a streaming message log."""
+    """Streaming DataFrame of emitted recordings from a streaming message log.
+
+    The query must start under the settings of ``STATE_STORE``.
+    """
     routed = route_messages(log_stream)
     accepted = (routed.where(F.col("kind").isin("chunk", "marker"))
-                      .select("user_id", "msg_offset", "kind", "seq", "payload"))
-    timeout = GroupStateTimeout.ProcessingTimeTimeout if ttl_ms is not None \
-        else GroupStateTimeout.NoTimeout
-    return accepted.groupBy("user_id").applyInPandasWithState(
-        _reassembler(ttl_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append", timeout)
+                      .select("user_id", "msg_offset", "kind", F.coalesce("seq", F.lit(-1)).alias("seq"), "payload"))
+    return accepted.groupBy("user_id").transformWithStateInPandas(
+        Reassembler(ttl_ms), OUTPUT_SCHEMA, "Append", "None" if ttl_ms is None else "ProcessingTime")
+
+
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold while a query starts, which copies them."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def read_log_stream(spark: SparkSession, log_path: str, max_files: int | None = None,
@@ -118,19 +165,14 @@ def run_reassembly(spark: SparkSession, log_path: str, output_path: str, checkpo
     writer = (out.writeStream.format("parquet").outputMode("append")
                  .option("checkpointLocation", f"{checkpoint}/reassembly")
                  .trigger(availableNow=True))
-    if ttl_ms is None:
-        queries.append(writer.start(output_path))
-    else:
+    settings = dict(STATE_STORE)
+    if ttl_ms is not None:
         # Time-outs are checked in every batch that brings data; without this,
         # a pending time-out keeps scheduling empty batches and a run over the
-        # available input would never end. The query copies the setting at start.
-        key = "spark.sql.streaming.noDataMicroBatches.enabled"
-        before = spark.conf.get(key, "true")
-        spark.conf.set(key, "false")
-        try:
-            queries.append(writer.start(output_path))
-        finally:
-            spark.conf.set(key, before)
+        # available input would never end.
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+    with _settings(spark, settings):
+        queries.append(writer.start(output_path))
     if dead_letter_path:
         rejected = (route_messages(read_log_stream(spark, log_path, max_files, file_glob))
                     .where(F.col("kind") == "rejected")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 import brute
+from kestrel.operators.sequences import numbered_in_order
 from kestrel.plans import chunks
 from kestrel.sources.tables import read_table
 
@@ -168,3 +171,15 @@ def test_rejection_report_matches_brute_force(spark, root):
     got = {(r.kind, r.reason): (r.messages, r.users, r.first_offset, r.last_offset)
            for r in chunks.chunk_rejection_report(spark, root).collect()}
     assert got == want
+
+
+def test_a_key_with_most_rows_is_numbered_over_several_tasks(spark):
+    rng = random.Random(4)
+    rows = [(rng.choice(["hot"] * 8 + ["a", None]), rng.choice([None, *range(40)]), rng.choice("xyz")) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "k string, turn int, role string").repartition(4)
+    got = numbered_in_order(df, "k", ["turn", "role"], "n", parts=8).collect()
+    for key in ("hot", "a", None):
+        mine = sorted((r for r in got if r.k == key), key=lambda r: r.n)
+        order = [(-1 if r.turn is None else r.turn, r.role) for r in mine]
+        assert [r.n for r in mine] == list(range(len(mine))) and order == sorted(order)
+        assert len(mine) == sum(k == key for k, _, _ in rows)

@@ -89,6 +89,19 @@ def test_ttl_expires_stranded_chunks(spark, scratch):
     assert rows == [("a", 1, "x", "marker"), ("a", 1, "z", "expired"), ("b", 0, "", "marker")]
 
 
+def test_a_stranded_chunk_of_a_busy_user_expires(spark, scratch):
+    log, out, ckpt = f"{scratch}/log", f"{scratch}/out", f"{scratch}/ckpt"
+    # made-up messages: number 5 never gets the ones before it, 0 and 7 arrive after its time
+    for at, (seq, kept_for) in enumerate([(5, 1.5), (7, 0), (0, 0)]):
+        text = f'{{"userId":"a","type":"audioChunk","data":"n{seq}","order":{seq}}}'
+        rows = [(at, f"m{at}", None, 1, bytearray(text.encode()))]
+        spark.createDataFrame(rows, reassembly.LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log)
+        reassembly.run_reassembly(spark, log, out, ckpt, ttl_ms=1000 if seq == 5 or at == 1 else 3_600_000)
+        time.sleep(kept_for)
+    got = [(r.user_id, r.chunks, r.payload, r.emitted) for r in reassembly.read_output(spark, out).collect()]
+    assert got == [("a", 1, "n5", "expired")]
+
+
 def test_fan_out_consumers_are_independent(spark, sf001, scratch):
     parts = _split_log(spark, sf001, f"{scratch}/parts")
     log, outs, ckpts = f"{scratch}/log", f"{scratch}/outs", f"{scratch}/ckpts"
