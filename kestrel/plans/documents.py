@@ -18,7 +18,7 @@ from kestrel.functions.messages import decode_base64_text, keep_object, parse_wh
 from kestrel.operators import text_ops
 from kestrel.operators.model_text import model_summaries
 from kestrel.session import build_session, fresh_path
-from kestrel.sources.tables import read_table
+from kestrel.sources.tables import read_if_exists, read_table
 
 PDF = "application/pdf"
 
@@ -217,6 +217,33 @@ def model_document_summaries(spark: SparkSession, root: str, model_factory=Longe
     return spark.read.parquet(path)
 
 
+def unannounced(docs: DataFrame, notices: DataFrame) -> DataFrame:
+    """Stored PDFs for which no accepted notice names the same bucket, name and generation."""
+    keys = ["bucket", "name", "generation"]
+    announced = decode_notices(notices).where(F.col("status") == "accepted").select(*keys).distinct()
+    return docs.where(F.col("content_type") == PDF).join(announced, keys, "left_anti")
+
+
+def backfill_summaries(docs: DataFrame, notices: DataFrame, path: str) -> DataFrame:
+    """Summarize unannounced PDFs into the table at ``path``, those that it lacks only."""
+    spark = docs.sparkSession
+    missed = unannounced(docs, notices)
+    done = read_if_exists(spark, path, T.StructType([T.StructField("object_id", docs.schema["object_id"].dataType)]))
+    if done is not None:
+        missed = missed.join(done, "object_id", "left_anti")
+    summaries = text_ops.extractive_summary(missed.where(F.col("body").isNotNull()), "object_id", "body", 3)
+    uri = F.concat(F.lit("gs://"), "bucket", F.lit("/"), "name")
+    (missed.select("object_id", uri.alias("uri"), "generation")
+           .join(summaries.select("object_id", "summary"), "object_id", "left").write.mode("append").parquet(path))
+    return spark.read.parquet(path)
+
+
+def missed_document_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Summaries of the stored PDFs whose upload notice was lost, rejected or never sent."""
+    return backfill_summaries(read_table(spark, root, "stored_docs"), read_table(spark, root, "upload_notices"),
+                              fresh_path(spark, "missed_documents"))
+
+
 # Result SQL (DuckDB, tables registered as views under their names),
 # stating what each job returns.
 

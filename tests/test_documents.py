@@ -122,3 +122,16 @@ def test_annotations_keep_errors(spark, root):
     errs = {r.object_id for r in out.where("error is not null").collect()}
     assert errs == null_ids
     assert {r.object_id for r in out.collect()} == {r.object_id for r in docs.collect()}
+
+
+def test_backfill_covers_what_notices_missed_and_adds_nothing_twice(spark, odd, scratch):
+    docs, notices = read_table(spark, odd, "stored_docs"), read_table(spark, odd, "upload_notices")
+    accepted = {(r.bucket, r.name, r.generation) for r in documents.decode_notices(notices).where("status = 'accepted'").collect()}
+    summaries = {r.object_id: r.summary for r in documents.extractive_summary(spark, odd).collect()}
+    want = {r.object_id: (f"gs://{r.bucket}/{r.name}", r.generation, None if r.body is None else summaries[r.object_id])
+            for r in docs.where("content_type = 'application/pdf'").collect()
+            if r.generation is None or (r.bucket, r.name, r.generation) not in accepted}
+    documents.backfill_summaries(docs.where("object_id % 3 > 0"), notices, f"{scratch}/out")
+    for _ in range(2):
+        got = documents.backfill_summaries(docs, notices, f"{scratch}/out").collect()
+        assert len(got) == len(want) and {r.object_id: (r.uri, r.generation, r.summary) for r in got} == want
