@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kestrel.ml.common import ModelRegistry, class_weights, hash_split, multiclass_report
 from kestrel.operators.aggregates import histogram, kernel_density
 from kestrel.plans import embedding_models, flight_models, text_models
+from kestrel.plans.flights import latest_flights, raw_flights
 from kestrel.sources.tables import read_table
 
 
@@ -41,6 +42,13 @@ def test_single_predict_equals_batch(spark, sf001):
     assert nulls.predicted_ontime is None and nulls.predicted_ontime_probs is None
 
 
+def test_flights_are_shuffled_before_they_are_sorted(spark, sf001):
+    latest = latest_flights(raw_flights(spark, sf001), ["ArrDelay"])
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan[plan.rindex("Exchange hashpartitioning"):]
+    assert "Sort" not in before_shuffle and "Aggregate" not in before_shuffle
+
+
 def test_holdout_classifier(spark, sf001):
     r = flight_models.flight_holdout_classifier(spark, sf001).first()
     n = flight_models.training_rows(spark, sf001, ["DEP_DELAY", "DISTANCE"]).count()
