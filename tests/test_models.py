@@ -129,6 +129,13 @@ def test_predict_instances_batch_equals_stream(spark, sf001, scratch):
             assert abs(sum(probs) - 1) < 1e-9 and labels[int(np.argmax(probs))] == pred
 
 
+def test_a_fit_has_one_part_of_the_examples_for_each_core(spark, sf001):
+    split = text_models.kept_split(spark, sf001)
+    assert split.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert split.count() == text_models.cleaned(spark, sf001).count()
+    split.unpersist()
+
+
 def test_text_classifier_and_registry(spark, sf001, scratch):
     split = text_models.split_examples(text_models.cleaned(spark, sf001)).persist()
     results, best, model = text_models.select_model(split, budget=2)
