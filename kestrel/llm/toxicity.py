@@ -41,7 +41,8 @@ TRIAL = 5                # one in so many labelled texts tries out the evidence
 STEPS, RATE, DECAY = 400, 0.3, 1e-3
 LONGEST_GAP = 64         # after so many tokens without evidence the field has forgotten
 SLICE_BYTES = 2 << 20
-REMEMBERED = 1 << 17     # words whose evidence a task keeps
+REMEMBERED = 1 << 16     # words whose evidence a task keeps
+COUNTED = 1 << 16        # pieces of evidence that a task counts before it hands them on
 TOKEN = re.compile(r"[^\W\d_]+")
 
 
@@ -51,19 +52,28 @@ def _evidence_of(word: str) -> list[str]:
 
 
 def _count_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Toxic and clean texts with each piece of evidence, and how many of them are for trial."""
-    counts = {(toxic, trial): Counter() for toxic in (1, 0) for trial in (False, True)}
+    """Toxic and clean texts with each piece of evidence, and how many of them are for trial.
+
+    Counts are partial: what a task has counted goes on whenever it has grown large.
+    """
+    counts: dict[str, list[int]] = {}
+
+    def counted() -> pa.RecordBatch:
+        names = ["toxic", "clean", "trial_toxic", "trial_clean"]
+        columns = np.array(list(counts.values()), np.int64).reshape(-1, 4).T
+        return pa.RecordBatch.from_arrays([pa.array(counts, pa.string()), *map(pa.array, columns)], ["evidence", *names])
+
     for batch in batches:
-        for text, *kind in zip(*(batch.column(c).to_pylist() for c in ("text", "toxic", "trial")), strict=True):
-            counts[tuple(kind)].update({e for w in set(TOKEN.findall((text or "").lower())) for e in _evidence_of(w)})
-    every = list(set().union(*counts.values()))
-    for start in range(0, len(every), 50_000):
-        part = every[start:start + 50_000]
-        number = lambda toxic, trial: np.array([counts[toxic, trial][e] for e in part])
-        tried = [number(1, True), number(0, True)]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(part), pa.array(number(1, False) + tried[0]), pa.array(number(0, False) + tried[1]), *map(pa.array, tried)],
-            ["evidence", "toxic", "clean", "trial_toxic", "trial_clean"])
+        for part in slices(batch, "text", SLICE_BYTES):
+            for text, toxic, trial in zip(*(part.column(c).to_pylist() for c in ("text", "toxic", "trial")), strict=True):
+                for e in {e for w in set(TOKEN.findall((text or "").lower())) for e in _evidence_of(w)}:
+                    count = counts.setdefault(e, [0, 0, 0, 0])
+                    count[1 - toxic] += 1
+                    count[3 - toxic] += trial
+                if len(counts) >= COUNTED:
+                    yield counted()
+                    counts.clear()
+    yield counted()
 
 
 class Field:
@@ -230,11 +240,14 @@ def fit_field(labelled: DataFrame, most_windows: int = TRAINING_WINDOWS) -> Fiel
 def _trial(field: Field) -> Callable:
     """How many texts of each label are marked as toxic, for each least support."""
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fields = {least: field.supported(least) for least in SUPPORTS}
         for batch in batches:
-            marked = Counter((least, toxic) for text, toxic in zip(
-                batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True)
-                for least, strict in fields.items() if strict.tag(text or "")[0] >= 0.5)
+            marked = Counter()
+            for least in SUPPORTS:  # one after another, as each field remembers words
+                strict = field.supported(least)
+                for part in slices(batch, "text", SLICE_BYTES):
+                    marked.update((least, toxic) for text, toxic in zip(
+                        part.column("text").to_pylist(), part.column("toxic").to_pylist(), strict=True)
+                        if strict.tag(text or "")[0] >= 0.5)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k for k, _ in marked], pa.float64()), pa.array([t for _, t in marked], pa.int32()),
                  pa.array(list(marked.values()), pa.int64())], ["least", "toxic", "n"])
@@ -266,18 +279,19 @@ def _windows(field: Field) -> Callable:
     return cut
 
 
-def _tagger(field: Field) -> Callable:
+def _tagger(field: Field, text_at: int) -> Callable:
+    """Score and spans of each row's text, the field of that number in its struct."""
     spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", SLICE_BYTES):
+            texts = batch.column("row").field(text_at)
+            for part in slices(pa.RecordBatch.from_arrays([batch.column("row"), texts], ["row", "text"]), "text", SLICE_BYTES):
                 found = [field.tag(text or "") for text in part.column("text").to_pylist()]
                 spans = [[{"start": a, "end": b} for a, b in s] for _, s in found]
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in part.schema.names if c != "text"),
-                     pa.array([score for score, _ in found], pa.float64()), pa.array(spans, spans_type)],
-                    [*(c for c in part.schema.names if c != "text"), "score", "spans"])
+                    [part.column("row"), pa.array([score for score, _ in found], pa.float64()), pa.array(spans, spans_type)],
+                    ["row", "score", "spans"])
     return tag
 
 
@@ -298,9 +312,9 @@ def toxic_scores(docs: DataFrame, field: Field, text_col: str) -> DataFrame:
     A null or empty text, and one without any evidence, has score 0 and no spans.
     Offsets count characters. Columns of these names are replaced, all others stay.
     """
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).cast("string").alias("text"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))  # with the text in it only once
     schema = f"row {rows.schema['row'].dataType.simpleString()}, score double, spans array<struct<start:int,end:int>>"
-    return rows.mapInArrow(_tagger(field), schema).select(
+    return rows.mapInArrow(_tagger(field, docs.columns.index(text_col)), schema).select(
         *[F.col("row")[name].alias(name) for name in docs.columns if name not in ("score", "predicted", "spans")],
         "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
 
